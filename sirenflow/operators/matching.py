@@ -23,23 +23,29 @@ MATCH_COLUMNS = ("IncidentNumber", "Station_Name", "Type", "Month", "Year")
 
 
 def station_candidates(calls: DataFrame, stations: DataFrame, k: int = 1,
-                       cell_km: float = DEFAULT_CELL_KM) -> DataFrame:
-    """Clean call rows joined with the stations that can be among their k nearest."""
+                       cell_km: float = DEFAULT_CELL_KM,
+                       cell_source: DataFrame | None = None) -> DataFrame:
+    """Clean call rows joined with the stations that can be among their k nearest.
+
+    ``cell_source`` may hold the raw locations (``Incident_Latitude``,
+    ``Incident_Longitude``) of a superset of the calls, read more cheaply.
+    """
     return candidate_pairs(
         calls, stations, k=k,
         point_lat="Incident_Latitude", point_lon="Incident_Longitude",
         site_lat="Station_Latitude", site_lon="Station_Longitude",
-        cell_km=cell_km,
+        cell_km=cell_km, cell_source=cell_source,
     )
 
 
 def matched_pairs(calls: DataFrame, stations: DataFrame, key: str = "IncidentNumber",
-                  cell_km: float = DEFAULT_CELL_KM) -> DataFrame:
+                  cell_km: float = DEFAULT_CELL_KM, cell_source: DataFrame | None = None) -> DataFrame:
     """Every (clean call row, station) pair at its incident's least distance.
 
     The result carries all call columns, all station columns and ``km``.
     """
-    pairs = station_candidates(calls.filter(F.col(key).isNotNull()), stations, cell_km=cell_km)
+    pairs = station_candidates(calls.filter(F.col(key).isNotNull()), stations, cell_km=cell_km,
+                               cell_source=cell_source)
     least = F.min("km").over(Window.partitionBy(key))
     return pairs.withColumn("_m", least).filter(F.col("km") == F.col("_m")).drop("_m")
 
@@ -62,7 +68,9 @@ def matches(pairs: DataFrame) -> DataFrame:
 
 def min_distance_per_incident(calls: DataFrame, stations: DataFrame,
                               key: str = "IncidentNumber",
-                              cell_km: float = DEFAULT_CELL_KM) -> DataFrame:
+                              cell_km: float = DEFAULT_CELL_KM,
+                              cell_source: DataFrame | None = None) -> DataFrame:
     """Least call-to-station distance of each incident number (``MinDist``)."""
-    pairs = station_candidates(calls.filter(F.col(key).isNotNull()), stations, cell_km=cell_km)
+    pairs = station_candidates(calls.filter(F.col(key).isNotNull()), stations, cell_km=cell_km,
+                               cell_source=cell_source)
     return pairs.groupBy(key).agg(F.min("km").alias("MinDist"))

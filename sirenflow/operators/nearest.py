@@ -170,16 +170,21 @@ def cell_candidates(point_cells: DataFrame, sites: DataFrame, *, k: int, lat: st
 def candidate_pairs(points: DataFrame, sites: DataFrame, *, k: int = 1,
                     point_lat: str, point_lon: str, site_lat: str, site_lon: str,
                     cell_km: float = DEFAULT_CELL_KM, group_col: str | None = None,
-                    km_col: str = "km") -> DataFrame:
+                    km_col: str = "km", cell_source: DataFrame | None = None) -> DataFrame:
     """Each point row joined with the sites that can be among its k nearest.
 
     Points or sites with a NULL, NaN or infinite coordinate take no part.
     ``km_col`` is the great-circle distance of each pair. Ranking the pairs
     of a point by ``km_col`` gives exactly the ranking over all sites.
+    ``cell_source`` (same coordinate columns) may give a cheaper superset of
+    the points from which the occupied cells are taken, such as the raw rows
+    before an expensive cleaning step; extra cells only add unused candidates.
     """
     h0, _ = grid_levels(cell_km)
     pts = _with_base_cell(points, point_lat, point_lon, h0, "_p").drop("_px", "_py", "_pz")
-    cells = pts.select("_pbx", "_pby", "_pbz").distinct()
+    source = pts if cell_source is None else _with_base_cell(
+        cell_source.select(point_lat, point_lon), point_lat, point_lon, h0, "_p")
+    cells = source.select("_pbx", "_pby", "_pbz").distinct()
     cands = cell_candidates(cells, sites, k=k, lat=site_lat, lon=site_lon,
                             cell_km=cell_km, group_col=group_col)
     pairs = pts.join(cands, ["_pbx", "_pby", "_pbz"]).drop("_pbx", "_pby", "_pbz")

@@ -39,9 +39,16 @@ def parse_call_datetimes(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- matching
 
+def raw_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw call coordinates under the clean column names (a cheap superset of clean calls)."""
+    return tables.read_fire_calls(spark, folder).select(
+        F.col("latitude").alias("Incident_Latitude"), F.col("longitude").alias("Incident_Longitude"))
+
+
 def matched_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Clean calls paired with their nearest stations, with ``km``."""
-    return matching.matched_pairs(clean_calls(spark, folder), load_fire_stations(spark, folder))
+    return matching.matched_pairs(clean_calls(spark, folder), load_fire_stations(spark, folder),
+                                  cell_source=raw_locations(spark, folder))
 
 
 def match_calls_to_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +59,8 @@ def match_calls_to_stations(spark: SparkSession, folder: str) -> DataFrame:
 def min_distance_per_incident(spark: SparkSession, folder: str) -> DataFrame:
     """Least call-to-station distance per incident number."""
     return matching.min_distance_per_incident(clean_calls(spark, folder),
-                                              load_fire_stations(spark, folder))
+                                              load_fire_stations(spark, folder),
+                                              cell_source=raw_locations(spark, folder))
 
 
 def monthly_call_counts(spark: SparkSession, folder: str) -> DataFrame:
