@@ -125,8 +125,9 @@ def judge(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFram
     """Measured rows with ``base_failed``, the verdict on their host, and ``kept``."""
     measured = stored(measured, "quality-measures")
     fails = failures(rules)
-    return (measured.withColumn("base_failed", fails["short"] | fails["repetitive"])
-            .join(rejected_hosts(measured, rules), "host", "left")
+    # As a written table the verdicts have a known size: Spark broadcasts them, or splits busy hosts in the join.
+    hosts = stored(rejected_hosts(measured, rules), "rejected-hosts")
+    return (measured.withColumn("base_failed", fails["short"] | fails["repetitive"]).join(hosts, "host", "left")
             .withColumn("kept", ~F.col("base_failed") & F.col("host_rate").isNull()))
 
 
