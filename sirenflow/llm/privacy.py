@@ -133,8 +133,9 @@ def _holding(docs: DataFrame, terms: DataFrame) -> DataFrame:
     A bit array of fixed size lets most other words go before the shuffle; the join drops the rest.
     """
     bit = F.pmod(F.crc32(F.col("term")), F.lit(BITS))
-    slots = terms.select((bit / 32).cast("int").alias("slot"), F.shiftleft(F.lit(1).cast("long"), (bit % 32).cast("int"))
-                         .alias("bit")).groupBy("slot").agg(F.bit_or("bit").alias("bits")).toPandas()
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))
+    slots = (terms.select(F.floor(bit / 32).cast("int").alias("slot"), flag.alias("flag"))
+             .groupBy("slot").agg(F.bit_or("flag").alias("bits")).toPandas())
     array = np.zeros(BITS // 32, np.uint32)
     array[slots["slot"]] = slots["bits"]
     shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(array.view(np.uint8), bitorder="little").tobytes())
