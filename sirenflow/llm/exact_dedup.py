@@ -78,7 +78,8 @@ def verdicts(docs: DataFrame, digest: Callable[[Column], Column] = text_digest)
     docs.select(F.col("doc_id").cast("long"), digest(text).alias("digest"),
                 F.input_file_name().alias("place")).write.parquet(f"{base}/arrivals")
     arrivals = spark.read.schema("doc_id long, digest string").parquet(f"{base}/arrivals")
-    judged = arrivals.join(_seen(spark, f"{base}/arrivals", base), "digest")
+    seen = stored(_seen(spark, f"{base}/arrivals", base), "seen-digests")
+    judged = arrivals.join(seen, "digest")
     texts = docs.select(digest(text).alias("digest"), text.alias("text"))
     unequal = stored(texts.distinct().groupBy("digest").count().filter("count > 1").select("digest"), "unequal-texts")
     if not unequal.isEmpty():

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,40 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenflow.llm.tables import read_table, stored
+from sirenflow.llm.word_bpe import WordEncoder
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-MAX_CACHED_WORDS = 500_000
-# Control characters that str.split takes for white space and Unicode does not.
-SEPARATORS = re.compile("[\x1c-\x1f]")
-
-
-class WordEncoder:
-    """Token ids of texts for a vocabulary whose tokens never span white space.
-
-    Ids are kept per word, since words recur far more often than texts do.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
-        if SEPARATORS.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.split()
-        known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) > MAX_CACHED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
 
 
 def piece_bounds(tokens: int, capacity: int, largest_part: int) -> Iterator[tuple[int, int]]:
