@@ -71,7 +71,7 @@ def flips(max_distance: int) -> tuple[np.ndarray, np.ndarray]:
         raise ValueError("max_distance must be 1, 2 or 3")
     two = [1 << i | 1 << j for i, j in combinations(range(64), 2) if (i < 32) == (j < 32)]
     even = one + two if max_distance == 3 else one
-    return np.array(even, np.uint64), np.array(one, np.uint64)
+    return np.array(even, np.uint64), np.array(one, np.uint64)  # the second is how the first begins
 
 
 def links(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -84,16 +84,16 @@ def links(prints: DataFrame, max_distance: int) -> DataFrame:
             is_odd = np.bitwise_count(values) % 2 == 1
             for group, masks in ((values[is_odd], odd), (values[~is_odd], even)):
                 for part in np.array_split(group, len(group) * len(masks) // 500_000 + 1):
-                    flipped = np.tile(masks, len(part))
-                    made = np.repeat(part, len(masks)) ^ flipped
-                    yield pa.RecordBatch.from_arrays([pa.array(made.view(np.int64)), pa.array(flipped.view(np.int64))],
-                                                     names=["variant", "flipped"])
+                    made = (part[:, None] ^ masks).ravel()
+                    number = np.tile(np.arange(len(masks), dtype=np.int32), len(part))
+                    yield pa.RecordBatch.from_arrays([pa.array(made.view(np.int64)), pa.array(number)],
+                                                     names=["variant", "flip"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_v = held_f = np.zeros(0, np.uint64)
+        held_v, held_f = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
         for batch in batches:
             v = np.concatenate([held_v, batch.column("variant").to_numpy().view(np.uint64)])
-            f = np.concatenate([held_f, batch.column("flipped").to_numpy().view(np.uint64)])
+            f = np.concatenate([held_f, even[batch.column("flip").to_numpy()]])
             last = np.flatnonzero(v != v[-1])[-1] + 1 if (v != v[-1]).any() else 0
             yield starred(v[:last], f[:last])
             held_v, held_f = v[last:], f[last:]
@@ -118,7 +118,7 @@ def links(prints: DataFrame, max_distance: int) -> DataFrame:
             a, b = np.maximum(own, hub)[linked].view(np.int64), np.minimum(own, hub)[linked].view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
-    emitted = prints.select("fingerprint").distinct().mapInArrow(variants, "variant long, flipped long")
+    emitted = prints.select("fingerprint").distinct().mapInArrow(variants, "variant long, flip int")
     met = emitted.repartition("variant").sortWithinPartitions("variant").mapInArrow(meet, "a long, b long")
     return met.distinct().select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
