@@ -125,3 +125,16 @@ def station_pair_distances(stations: DataFrame) -> DataFrame:
     pairs = a.join(F.broadcast(b), F.col("feature_id_a") < F.col("feature_id_b"))
     return pairs.select("feature_id_a", "feature_id_b",
                         haversine_km("_alat", "_alon", "_blat", "_blon").alias("km"))
+
+
+def coverage_gaps(density: DataFrame, stations: DataFrame, km: float) -> DataFrame:
+    """Grid cells whose centre is farther than ``km`` from every station, with their calls and share of calls."""
+    centres = density.select("cell_lat", "cell_lon", "calls", ((F.col("cell_lat") + 0.5) * 0.01).alias("centre_lat"),
+                             ((F.col("cell_lon") + 0.5) * 0.01).alias("centre_lon"))
+    nearest = (candidate_pairs(centres, stations, point_lat="centre_lat", point_lon="centre_lon",
+                               site_lat="Station_Latitude", site_lon="Station_Longitude", km_col="km")
+               .groupBy("cell_lat", "cell_lon").agg(F.min("km").alias("nearest_km")))
+    total = density.agg(F.sum("calls")).first()[0]
+    return (centres.join(nearest, ["cell_lat", "cell_lon"], "left")
+            .filter(F.col("nearest_km").isNull() | (F.col("nearest_km") > km))
+            .select("cell_lat", "cell_lon", "nearest_km", "calls", (F.col("calls") / F.lit(total)).alias("call_share")))

@@ -319,3 +319,19 @@ def approx_monthly_distinct_incidents(calls: DataFrame, rsd: float = 0.01) -> Da
         F.approx_count_distinct("IncidentNumber", rsd).alias("approx_incidents"),
         F.count(F.lit(1)).alias("rows"),
     ).select(F.col("Year").alias("year"), F.col("Month").alias("month"), "approx_incidents", "rows")
+
+
+def peak_concurrency(pairs: DataFrame, minutes: int) -> DataFrame:
+    """Per station: distinct incidents, the most active at one instant, and the first such instant.
+
+    An incident starts at its earliest ``event_time`` at the station and is over ``minutes`` later.
+    """
+    started = pairs.groupBy("Feature_ID", "Station_Name", "IncidentNumber").agg(F.min("event_time").alias("start"))
+    recent = (Window.partitionBy("Feature_ID").orderBy(F.unix_micros("start"))
+              .rangeBetween(1 - minutes * 60_000_000, Window.currentRow))
+    active = started.withColumn("active", F.count(F.lit(1)).over(recent))
+    first_most = F.max(F.struct("active", (-F.unix_micros("start")).alias("earlier"), "start"))
+    return (active.groupBy("Feature_ID").agg(F.first("Station_Name").alias("station_name"),
+                                             F.count(F.lit(1)).alias("incidents"), first_most.alias("most"))
+            .select(F.col("Feature_ID").alias("feature_id"), "station_name", "incidents",
+                    F.col("most.active").alias("peak"), F.col("most.start").alias("first_peak")))

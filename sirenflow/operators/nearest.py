@@ -15,7 +15,7 @@ using equi-joins only:
    coarse enough that one cube and its neighbours hold every site.
 3. Every site is listed under the 27 cells around its own cell at every
    level (the *reach* table, sites x levels x 27 rows: bounded by the site
-   table, checked before it is broadcast). A site is in the 3x3x3
+   table). A site is in the 3x3x3
    neighbourhood of a cell exactly when the cell is in the site's reach.
 4. For each occupied base cell with centre ``o``, ``L*`` is the finest level
    whose neighbourhood of ``o`` holds at least ``k`` sites, so the k-th
@@ -28,9 +28,10 @@ using equi-joins only:
    distance and rank.
 
 The work per cell is bounded by the local site density, not by the number
-of points, and the per-cell candidate table is small enough for adaptive
-execution to broadcast it. A hot cell (one point holding a large share of
-all rows) therefore never becomes one huge shuffle partition.
+of points. The candidate table is written before points join it, so Spark
+knows its size: it broadcasts a small one, and for a large one both sides of
+the join have a shuffle of their own, which lets adaptive execution split a
+cell that holds a large share of all points.
 """
 
 from __future__ import annotations
@@ -41,14 +42,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenflow.functions.geo import EARTH_RADIUS_KM, haversine_km, is_finite, km_to_chord, unit_vector
+from sirenflow.session import stored
 
 # Default side of a base cell, in km.
 DEFAULT_CELL_KM = 1.0
 # Slack in chord units added to every pruning bound so rounding can never
 # drop a site whose formula distance ties the minimum (about 0.6 mm).
 CHORD_SLACK = 1e-10
-# Largest reach table (sites x levels x 27) that is broadcast.
-MAX_BROADCAST_REACH_ROWS = 5_000_000
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
@@ -99,13 +99,8 @@ def site_reach(sites: DataFrame, lat: str, lon: str, h0: float, levels: int) ->
     }).drop("_off", "_sbx", "_sby", "_sbz")
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= MAX_BROADCAST_REACH_ROWS else df
-
-
 def cell_candidates(point_cells: DataFrame, sites: DataFrame, *, k: int, lat: str, lon: str,
-                    cell_km: float = DEFAULT_CELL_KM, group_col: str | None = None,
-                    site_rows: int | None = None) -> DataFrame:
+                    cell_km: float = DEFAULT_CELL_KM, group_col: str | None = None) -> DataFrame:
     """Candidate sites for each base cell in ``point_cells``.
 
     ``point_cells`` has distinct ``_pbx, _pby, _pbz``. The result has those
@@ -117,10 +112,6 @@ def cell_candidates(point_cells: DataFrame, sites: DataFrame, *, k: int, lat: st
     group = group_col or "_grp"
     if group_col is None:
         sites = sites.withColumn("_grp", F.lit(0))
-    if site_rows is None:
-        site_rows = sites.count()
-    reach_rows = site_rows * levels * len(_OFFSETS)
-
     reach = site_reach(sites, lat, lon, h0, levels)
     reach_counts = reach.groupBy("_lvl", "_cx", "_cy", "_cz", group).agg(
         F.count(F.lit(1)).alias("_n"))
@@ -133,8 +124,7 @@ def cell_candidates(point_cells: DataFrame, sites: DataFrame, *, k: int, lat: st
         "_cz": _shr("_pbz", "_lvl"),
     })
     finest = (
-        cells_by_level.join(_maybe_broadcast(reach_counts, reach_rows),
-                            ["_lvl", "_cx", "_cy", "_cz"])
+        cells_by_level.join(reach_counts, ["_lvl", "_cx", "_cy", "_cz"])
         .groupBy("_pbx", "_pby", "_pbz", group)
         .agg(F.coalesce(F.min(F.when(F.col("_n") >= k, F.col("_lvl"))), F.lit(top)).alias("_lstar"))
     )
@@ -144,7 +134,7 @@ def cell_candidates(point_cells: DataFrame, sites: DataFrame, *, k: int, lat: st
         "_cy": _shr("_pby", "_lvl"),
         "_cz": _shr("_pbz", "_lvl"),
     }).drop("_lstar")
-    pairs = probe.join(_maybe_broadcast(reach, reach_rows), ["_lvl", "_cx", "_cy", "_cz", group])
+    pairs = probe.join(reach, ["_lvl", "_cx", "_cy", "_cz", group])
     ox = (F.col("_pbx") + 0.5) * h0
     oy = (F.col("_pby") + 0.5) * h0
     oz = (F.col("_pbz") + 0.5) * h0
@@ -187,6 +177,7 @@ def candidate_pairs(points: DataFrame, sites: DataFrame, *, k: int = 1,
     cells = source.select("_pbx", "_pby", "_pbz").distinct()
     cands = cell_candidates(cells, sites, k=k, lat=site_lat, lon=site_lon,
                             cell_km=cell_km, group_col=group_col)
+    cands = stored(cands, "site-candidates")
     pairs = pts.join(cands, ["_pbx", "_pby", "_pbz"]).drop("_pbx", "_pby", "_pbz")
     return pairs.withColumn(km_col, haversine_km(point_lat, point_lon, site_lat, site_lon))
 

@@ -8,18 +8,33 @@ compose the operators; nothing is collected except small fitted values
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sirenflow.operators import cleaning, coverage, demand, feed_quality, features, matching
-from sirenflow.sources import tables
+from sirenflow.plans.jobs import COUNTS_SCHEMA
+from sirenflow.session import checkpoint_root
+from sirenflow.sources import stages, tables
 
 
 # ---------------------------------------------------------------- loading
 
-def clean_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw call log to clean calls with seven calendar columns."""
-    return cleaning.clean_calls(tables.read_fire_calls(spark, folder))
+def staged(spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame], *sources: DataFrame,
+           schema: T.StructType | None = None, fmt: str = "parquet", force: bool = False) -> DataFrame:
+    """A table written once to the shared folder and read by all jobs over ``folder`` until ``sources`` change."""
+    place = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    path = f"{checkpoint_root(spark).rstrip('/')}/stages/{place}/{name}"
+    return stages.reuse_or_compute(spark, path, compute, schema, fmt, force, stages.made_from(spark, *sources))
+
+
+def clean_calls(spark: SparkSession, folder: str, force: bool = False) -> DataFrame:
+    """Raw call log to the written table of clean calls with seven calendar columns."""
+    raw = tables.read_fire_calls(spark, folder)
+    return staged(spark, folder, "clean-calls", lambda: cleaning.clean_calls(raw), raw, force=force)
 
 
 def clean_calls_with(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
@@ -39,16 +54,12 @@ def parse_call_datetimes(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- matching
 
-def raw_locations(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw call coordinates under the clean column names (a cheap superset of clean calls)."""
-    return tables.read_fire_calls(spark, folder).select(
-        F.col("latitude").alias("Incident_Latitude"), F.col("longitude").alias("Incident_Longitude"))
-
-
-def matched_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean calls paired with their nearest stations, with ``km``."""
-    return matching.matched_pairs(clean_calls(spark, folder), load_fire_stations(spark, folder),
-                                  cell_source=raw_locations(spark, folder))
+def matched_pairs(spark: SparkSession, folder: str, force: bool = False) -> DataFrame:
+    """The written table of clean calls paired with their nearest stations, with ``km``."""
+    calls, features_map = clean_calls(spark, folder, force), tables.read_city_features(spark, folder)
+    return staged(spark, folder, "matched-pairs",
+                  lambda: matching.matched_pairs(calls, cleaning.load_fire_stations(features_map)),
+                  calls, features_map, force=force)
 
 
 def match_calls_to_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +70,7 @@ def match_calls_to_stations(spark: SparkSession, folder: str) -> DataFrame:
 def min_distance_per_incident(spark: SparkSession, folder: str) -> DataFrame:
     """Least call-to-station distance per incident number."""
     return matching.min_distance_per_incident(clean_calls(spark, folder),
-                                              load_fire_stations(spark, folder),
-                                              cell_source=raw_locations(spark, folder))
+                                              load_fire_stations(spark, folder))
 
 
 def monthly_call_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +79,11 @@ def monthly_call_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_training_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly counts with the year dropped: the model's training table."""
-    return demand.training_table(monthly_call_counts(spark, folder))
+    """Monthly counts, written with a header, with the year dropped: the model's training table."""
+    pairs = matched_pairs(spark, folder)
+    counts = staged(spark, folder, "counts", lambda: demand.monthly_counts(matching.matches(pairs)), pairs,
+                    schema=COUNTS_SCHEMA, fmt="csv")
+    return demand.training_table(counts)
 
 
 def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +91,19 @@ def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
     return features.train_valid_split(monthly_call_counts(spark, folder))
 
 
+def station_monthly_counts_by_feature_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly calls per type and station row, so stations that share a name stay apart."""
+    return (matched_pairs(spark, folder).groupBy("Year", "Month", "Type", "Feature_ID", "Station_Name")
+            .agg(F.count(F.lit(1)).alias("Ocurrences")))
+
+
+def station_peak_concurrency(spark: SparkSession, folder: str, minutes: int = 60) -> DataFrame:
+    """The most incidents each station had at once, if each lasts ``minutes``."""
+    calls = clean_calls_with(spark, folder, "event_time")
+    pairs = matching.matched_pairs(calls, load_fire_stations(spark, folder))
+    return demand.peak_concurrency(pairs, minutes)
+
+
 # ---------------------------------------------------------------- demand views
 
 def zero_filled_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,6 +238,11 @@ def station_pair_distances(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.station_pair_distances(load_fire_stations(spark, folder))
 
 
+def station_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupied grid cells more than 5 km from any station, with their share of calls."""
+    return coverage.coverage_gaps(call_grid_density(spark, folder), load_fire_stations(spark, folder), 5.0)
+
+
 # ---------------------------------------------------------------- feed and map quality
 
 def datetime_format_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +250,9 @@ def datetime_format_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def call_quality_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.call_quarantine(tables.read_fire_calls(spark, folder))
+    """The written table of raw call rows that cleaning drops, with the first reason."""
+    raw = tables.read_fire_calls(spark, folder)
+    return staged(spark, folder, "quarantine", lambda: cleaning.call_quarantine(raw), raw)
 
 
 def station_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,8 +49,8 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-# The demand network of the whole job: Month numeric, Type and Station_Name categorical.
-JOB_SPEC = NetworkSpec(target="Ocurrences", numeric=("Month",), categorical=("Type", "Station_Name"))
+# The demand network of the whole job. Months are categories, so each learns its own part of the season.
+JOB_SPEC = NetworkSpec(target="Ocurrences", numeric=(), categorical=("Month", "Type", "Station_Name"))
 COUNT_KEY = ("Year", "Month", "Type", "Station_Name")
 
 
@@ -84,14 +84,56 @@ def counts_from_csv(spark: SparkSession, lines: DataFrame, city_features: DataFr
     matches = stages.reuse_or_compute(
         spark, _path(stage_dir, "matches"),
         lambda: matching.matches(matching.matched_pairs(clean_csv_rows(rows), stations)),
-        MATCHES_SCHEMA, force=force)
+        MATCHES_SCHEMA, force=force, origin=stages.made_from(spark, rows, city_features))
     return stages.reuse_or_compute(
         spark, _path(stage_dir, "counts"), lambda: demand.monthly_counts(matches),
-        COUNTS_SCHEMA, fmt="csv", force=force)
+        COUNTS_SCHEMA, fmt="csv", force=force, origin=stages.made_from(spark, matches))
 
 
 # ---------------------------------------------------------------- the demand job
 
+def read_call_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A call file or folder of files with the header of ``feed_csv.FIELDS``; quoted fields may hold line breaks."""
+    schema = T.StructType([T.StructField(n, T.DoubleType() if n in ("Latitude", "Longitude") else T.StringType())
+                           for n in feed_csv.FIELDS])
+    return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape='"')
+
+
+def read_facility_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A facility file with headers such as ``Common Name``, under the column names of the facility table."""
+    named = cleaning.normalize_names(spark.read.csv(path, header=True, multiLine=True, escape='"'))
+    return named.select(*[F.col(f.name).cast(f.dataType) for f in tables.CITY_FEATURES_SCHEMA])
+
+
+def demand_from_csv(spark: SparkSession, calls_path: str, facilities_path: str, stage_dir: str, force: bool = False,
+                    seed: int = 42, ratio: float = 0.8) -> DataFrame:
+    """From two CSV paths to monthly counts with their split and the trained network's prediction."""
+    calls = clean_csv_rows(read_call_csv(spark, calls_path))
+    facilities = read_facility_csv(spark, facilities_path)
+    matches = stages.reuse_or_compute(
+        spark, _path(stage_dir, "matches"),
+        lambda: matching.matches(matching.matched_pairs(calls, cleaning.load_fire_stations(facilities))),
+        MATCHES_SCHEMA, force=force, origin=stages.made_from(spark, calls, facilities))
+    counts = stages.reuse_or_compute(spark, _path(stage_dir, "counts"), lambda: demand.monthly_counts(matches),
+                                     COUNTS_SCHEMA, fmt="csv", force=force, origin=stages.made_from(spark, matches))
+    split, model = _split_and_model(spark, counts, stage_dir, force, seed, ratio, JOB_SPEC)
+    return model.transform(split, keep=(*COUNT_KEY, "Ocurrences", "split"))
+
+
+def _split_and_model(spark: SparkSession, counts: DataFrame, stage_dir: str, force: bool, seed: int, ratio: float,
+                     spec: NetworkSpec) -> tuple[DataFrame, DemandNetwork]:
+    """The counts with their split, and the network trained on them or reused from ``stage_dir``."""
+    split = features.train_valid_split(counts, COUNT_KEY, seed, ratio)
+    path, origin = _path(stage_dir, "model"), stages.made_from(spark, counts, settings=(seed, ratio, spec))
+    if not force and stages.is_current(spark, path, origin):
+        return split, DemandNetwork.load(spark, path)
+    model = fit_network(split.filter("split = 'train'"), split.filter("split = 'valid'"),
+                        NetworkSpec(**{**spec.__dict__, "seed": seed}), key=COUNT_KEY)
+    model.save(spark, path)
+    stages.mark_made(spark, path, origin)
+    return split, model
+
+
 @dataclass
 class DemandJobResult:
     matches: DataFrame
@@ -108,10 +150,10 @@ def staged_counts(spark: SparkSession, calls: DataFrame, city_features: DataFram
         spark, _path(stage_dir, "matches"),
         lambda: matching.matches(matching.matched_pairs(
             cleaning.clean_calls(calls), cleaning.load_fire_stations(city_features))),
-        MATCHES_SCHEMA, force=force)
+        MATCHES_SCHEMA, force=force, origin=stages.made_from(spark, calls, city_features))
     counts = stages.reuse_or_compute(
         spark, _path(stage_dir, "counts"), lambda: demand.monthly_counts(matches),
-        COUNTS_SCHEMA, fmt="csv", force=force)
+        COUNTS_SCHEMA, fmt="csv", force=force, origin=stages.made_from(spark, matches))
     return matches, counts
 
 
@@ -126,17 +168,9 @@ def run_demand_job(spark: SparkSession, calls_path: str, facilities_path: str, s
     calls = spark.read.schema(tables.FIRE_CALLS_SCHEMA).parquet(calls_path)
     facilities = spark.read.schema(tables.CITY_FEATURES_SCHEMA).parquet(facilities_path)
     matches, counts = staged_counts(spark, calls, facilities, stage_dir, force)
-    split = features.train_valid_split(counts, COUNT_KEY, seed, ratio)
-    train = split.filter(F.col("split") == "train")
-    valid = split.filter(F.col("split") == "valid")
-    model_path = _path(stage_dir, "model")
-    if not force and stages.stage_done(spark, model_path):
-        model = DemandNetwork.load(spark, model_path)
-    else:
-        model = fit_network(train, valid, NetworkSpec(**{**spec.__dict__, "seed": seed}), key=COUNT_KEY)
-        model.save(spark, model_path)
-    scored = model.transform(valid, keep=("Ocurrences",))
-    n_train = train.count()
+    split, model = _split_and_model(spark, counts, stage_dir, force, seed, ratio, spec)
+    scored = model.transform(split.filter("split = 'valid'"), keep=("Ocurrences",))
+    n_train = split.filter("split = 'train'").count()
     metrics = baselines.regression_metrics(scored, "Ocurrences", extra={"n_train": n_train})
     return DemandJobResult(matches, counts, demand.training_table(counts), model, metrics)
 

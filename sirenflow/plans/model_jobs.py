@@ -8,10 +8,6 @@ training again; a model folder counts only when its write completed.
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,29 +16,16 @@ from sirenflow.operators.regressor import DemandNetwork, NetworkSpec, fit_networ
 from sirenflow.session import checkpoint_root
 from sirenflow.sources import stages, tables
 
-# The demand-sample network: month and noise numeric, type and station categorical.
-SAMPLE_SPEC = NetworkSpec(target="ocurrences", numeric=("month", "noise"),
-                          categorical=("type", "station_name"))
-
-
-def _model_folder(spark: SparkSession, source: str, spec: NetworkSpec) -> str:
-    stamp = ""
-    if os.path.exists(source):
-        st = os.stat(source)
-        stamp = f"{st.st_size}:{st.st_mtime_ns}"
-    key = hashlib.sha1(json.dumps([os.path.abspath(source), stamp, spec.__dict__],
-                                  sort_keys=True, default=str).encode()).hexdigest()[:16]
-    root = checkpoint_root(spark)
-    return root.rstrip("/") + f"/models/network-{key}"
+# The demand-sample network. Months are categories, so each learns its own part of the season.
+SAMPLE_SPEC = NetworkSpec(target="ocurrences", numeric=("noise",), categorical=("month", "type", "station_name"))
 
 
 def sample_network(spark: SparkSession, folder: str, spec: NetworkSpec = SAMPLE_SPEC) -> DemandNetwork:
     """The network trained on the 'train' fold of demand_samples (validated on 'valid')."""
-    source = tables.table_path(folder, "demand_samples")
-    path = _model_folder(spark, source, spec)
+    samples = tables.read_demand_samples(spark, folder)
+    path = f"{checkpoint_root(spark).rstrip('/')}/models/network-{stages.made_from(spark, samples, settings=spec)}"
     if stages.stage_done(spark, path):
         return DemandNetwork.load(spark, path)
-    samples = tables.read_demand_samples(spark, folder)
     model = fit_network(samples.filter(F.col("fold") == "train"),
                         samples.filter(F.col("fold") == "valid"), spec, key=("sample_id",))
     model.save(spark, path)
@@ -84,6 +67,28 @@ def predict_counts(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(requests, keep=("request_id",)).select("request_id", "prediction")
 
 
+def forecast_prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted monthly calls with bounds from the 5 % and 95 % validation residuals of the request's station.
+
+    Stations without validation rows use the residuals of all of them.
+    """
+    pred = validation_predictions(spark, folder).select("station_name", (F.col("ocurrences") - F.col("prediction")).alias("r"))
+
+    def bounds(rows: DataFrame, *by: str) -> DataFrame:
+        # percentile_disc takes the first value whose rank reaches the given share.
+        return rows.groupBy(*by).agg(
+            F.expr("percentile_disc(0.05) within group (order by r)").alias("low"),
+            F.expr("percentile_disc(0.95) within group (order by r)").alias("high"), F.count(F.lit(1)).alias("n"))
+
+    requests = tables.read_forecast_requests(spark, folder).select("request_id", "station_name")
+    overall = bounds(pred).first()
+    own = requests.join(bounds(pred, "station_name"), "station_name", "left").join(predict_counts(spark, folder), "request_id")
+    return own.select(
+        "request_id", "prediction", (F.col("prediction") + F.coalesce("low", F.lit(overall["low"]))).alias("lower"),
+        (F.col("prediction") + F.coalesce("high", F.lit(overall["high"]))).alias("upper"),
+        F.coalesce("n", F.lit(overall["n"])).alias("residuals"))
+
+
 def validation_residuals_by_station(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and mean absolute residual per station on the validation fold."""
     pred = validation_predictions(spark, folder)

@@ -10,10 +10,14 @@ machine-local folder is not visible to other nodes.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_SHIPPED: dict[str, str] = {}
 
 # Settings the library relies on: adaptive execution re-plans joins and
 # shuffle sizes at runtime and splits skewed join partitions.
@@ -61,6 +65,27 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return _join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    This cuts its lineage and tells Spark the table's size, so later joins are planned by bytes.
+    """
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, for sessions where it isn't installed on them."""
+    if _SHIPPED.get("session") == spark.sparkContext.applicationId:
+        return
+    package = Path(__file__).parent
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="sirenflow-package-"), package.name), "zip",
+                                  package.parent, package.name)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED["session"] = spark.sparkContext.applicationId
+
+
 def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name

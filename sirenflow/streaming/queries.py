@@ -14,11 +14,9 @@ from sirenflow.session import work_folder
 from sirenflow.sources import tables
 from sirenflow.streaming import jobs
 
-FEED_GLOB = "fire_calls.parquet"
-
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.call_feed(spark, folder, glob=FEED_GLOB)
+    return jobs.call_feed(spark, tables.table_path(folder, "fire_calls"))
 
 
 def _stations(spark: SparkSession, folder: str) -> DataFrame:
