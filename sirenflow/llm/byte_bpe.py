@@ -116,23 +116,20 @@ class BytePairEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         # A pattern that takes all it is given leaves only the merging of pairs to the library.
         self.merge = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         starts = piece_starts(text).tolist()
-        known, ids = self.known, []
-        for start, stop in zip(starts, starts[1:] + [len(text)]):
-            piece = text[start:stop]
-            found = known.get(piece)
-            if found is None:
-                if len(known) > MAX_CACHED_PIECES:
-                    known.clear()
-                found = known[piece] = self.merge(piece)
-            ids += found
-        return ids
+        pieces = [text[start:stop] for start, stop in zip(starts, starts[1:] + [len(text)])]
+        known = self.known
+        if len(known) > MAX_CACHED_PIECES:
+            known.clear()
+        for piece in set(pieces).difference(known):
+            known[piece] = np.array(self.merge(piece), np.int32).tobytes()
+        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 def encoded(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -141,8 +138,9 @@ def encoded(docs: DataFrame, ranks_file: str) -> DataFrame:
         encoder = BytePairEncoder(ranks_file)
         for batch in batches:
             ids = [encoder.encode(t.as_py() or "") for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],
-                                             names=["doc_id", "ids"])
+            ends = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -152,7 +150,7 @@ def decoded(rows: DataFrame, ranks_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BytePairEncoder(ranks_file)
         for batch in batches:
-            texts = [encoder.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in batch.column("ids")]
+            texts = [encoder.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.binary())],
                                              names=["doc_id", "ids", "bytes"])
 
