@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sirenflow.session import ship_package
+
 FIRE_CALLS_SCHEMA = T.StructType([
     T.StructField("address", T.StringType()),
     T.StructField("type", T.StringType()),
@@ -74,7 +76,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of ``folder`` with its declared schema."""
+    """Read one table of ``folder`` with its declared schema, as every job does first."""
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
