@@ -1,33 +1,36 @@
-"""Removal of long passages that repeat across documents, by sorted suffix buckets.
+"""Removal of long passages that repeat across documents, by refined suffix buckets.
 
-Suffixes are put into buckets by their first bytes, and a bucket is refined with
+Suffixes are put into buckets by their first byte, and a bucket is refined with
 the bucket identifiers of later offsets: two suffixes agree on 2n bytes when
 their n-byte buckets agree at both offsets 0 and n. Identifiers of short buckets
 are reused for longer ones in this way until they cover the whole match length.
 Identifiers are 64-bit hashes, so tasks agree on them without exchanging ranks.
 
-A sparse selection of suffixes comes first: of every run of windows the suffix
-with the least identifier. Every repeat of full length holds such a suffix, so
-only the windows around selected suffixes that several documents share are
-sorted at full length.
+Documents stand on shelves, ranges of ``doc_id`` that a task can hold. Shelves
+compare buckets in two steps. Each window of full length is filed under the least
+short bucket inside it, so equal windows are always filed alike. Shelves first
+exchange these few short buckets, and then the full buckets of those windows
+alone that are filed under one that another shelf has too. A shelf sends a bucket once, however
+many copies it holds, and gets back one flag for it. So no bucket gathers more rows than there are shelves.
 
 A null text is empty. Where documents repeat a passage, the one with the least
-``doc_id`` keeps it. Rows with a null ``doc_id`` are left as they are. An empty
-table gives an empty result.
+``doc_id`` keeps it; rows that share a ``doc_id`` don't count as repeats of each
+other. Rows with a null ``doc_id`` are left as they are. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenflow.llm.tables import read_table, stored
+from sirenflow.llm.tables import read_table, whole_text
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, with evenly spread bits
+RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
 def joined_buckets(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -36,108 +39,166 @@ def joined_buckets(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * MIX
 
 
-def suffix_buckets(text: bytes, length: int) -> np.ndarray:
-    """The bucket identifier of the ``length`` bytes at each offset that has so many."""
-    if len(text) < length:
-        return np.zeros(0, np.uint64)
-    if length == 1:
-        return (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * MIX
-    half = (length + 1) // 2
-    shorter = suffix_buckets(text, half)
-    last = length - half  # where the second half begins; the halves overlap by one byte for odd lengths
-    return joined_buckets(shorter[:len(shorter) - last], shorter[last:])
+def refined(buckets: np.ndarray, covered: int, length: int) -> np.ndarray:
+    """Buckets of ``length`` bytes from those of ``covered`` bytes at the same and later offsets."""
+    while covered < length:
+        step = min(covered, length - covered)
+        buckets, covered = joined_buckets(buckets[:-step], buckets[step:]), covered + step
+    return buckets
 
 
-def running(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The least (or greatest) of each ``width`` neighbouring values."""
+def least_of_neighbours(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbouring values."""
     done = 1
     while done < width:
         step = min(done, width - done)
-        values, done = pick(values[:-step], values[step:]), done + step
+        values, done = np.minimum(values[:-step], values[step:]), done + step
     return values
 
 
-def selected(buckets: np.ndarray, width: int) -> np.ndarray:
-    """Offsets that have the least identifier of some ``width`` neighbours."""
-    if len(buckets) < width:
-        return np.zeros(0, np.int64)
-    best = running(np.minimum, buckets, width)
-    edge = np.zeros(width - 1, np.uint64)
-    return np.flatnonzero(buckets == running(np.maximum, np.concatenate([edge, best, edge]), width))
-
-
-def _offsets(docs: DataFrame, find: Callable[[dict], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Rows (bucket, doc_id, at) that ``find`` gives for each document: identifiers and their offsets."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500).to_pylist()
-                found = [find(row) for row in part]
-                sizes = [len(at) for _, at in found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([b for b, _ in found]).view(np.int64)),
-                     pa.array(np.repeat(np.array([row["doc_id"] for row in part], np.int64), sizes)),
-                     pa.array(np.concatenate([at for _, at in found]).astype(np.int32))], names=["bucket", "doc_id", "at"])
-
-    return docs.mapInArrow(run, "bucket long, doc_id long, at int")
-
-
-def _in_several(rows: DataFrame) -> DataFrame:
-    """Rows whose bucket is in more than one document, with the least of their ids as ``first_id``."""
-    bucket = Window.partitionBy("bucket")
-    return (rows.withColumns({"first_id": F.min("doc_id").over(bucket), "last_id": F.max("doc_id").over(bucket)})
-            .filter("first_id < last_id"))
-
-
-def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """Per document, the offsets ``starts`` of its windows that an earlier document also has."""
-    part = length // 2
-    width = length - part + 1  # offsets at which a part can lie inside a window
-    named = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-
-    def chosen(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        buckets = suffix_buckets(row["text"].encode("utf-8", "surrogatepass"), part)
-        at = selected(buckets, width)
-        return buckets[at], at
-
-    def refined(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        buckets = suffix_buckets(row["text"].encode("utf-8", "surrogatepass"), length)
-        around = np.zeros(len(buckets) + width, np.int32)
-        at = np.array(row["near"])
-        np.add.at(around, np.clip(at - width + 1, 0, len(buckets)), 1)
-        np.add.at(around, np.clip(at + 1, 0, len(buckets)), -1)
-        starts = np.flatnonzero(np.cumsum(around)[:len(buckets)] > 0)
-        return buckets[starts], starts
-
-    near = _in_several(_offsets(named, chosen)).groupBy("doc_id").agg(F.collect_list("at").alias("near"))
-    later = _in_several(_offsets(named.join(near, "doc_id"), refined)).filter("doc_id > first_id")
-    return stored(later.groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("starts")), "repeated-windows")
-
-
-def covered_runs(starts: list[int], length: int) -> list[tuple[int, int]]:
+class Shelf:
+    """The windows of some documents, in runs that are filed under the same short bucket."""
+
+    def __init__(self, texts: list[bytes], length: int):
+        part = max(1, length // 3)
+        self.length, self.part = length, part
+        self.shorts, firsts, self.sizes = [], [], []
+        for text in texts:
+            if len(text) < length:
+                self.shorts.append(None)
+                self.sizes.append(0)
+                continue
+            short = refined((np.frombuffer(text, np.uint8) + np.uint64(1)) * MIX, 1, part)
+            filed = least_of_neighbours(short, length - part + 1)
+            starts = np.flatnonzero(np.concatenate([[True], filed[1:] != filed[:-1]]))
+            self.shorts.append(short)
+            self.sizes.append(len(filed))
+            firsts.append((filed[starts] * MIX, np.diff(np.append(starts, len(filed))), np.full(len(starts), len(self.sizes) - 1)))
+        self.filed, self.run_sizes, self.run_docs = (
+            np.concatenate([np.zeros(0, kind), *column]) for kind, column in zip((np.uint64, np.int64, np.int64), zip(*firsts) if firsts else ((), (), ())))
+        self.parts, self.part_of_run = np.unique(self.filed, return_inverse=True)
+
+    def windows(self) -> np.ndarray:
+        """The full bucket of every window, document after document."""
+        return np.concatenate([np.zeros(0, np.uint64), *(refined(s, self.part, self.length) for s in self.shorts if s is not None)])
+
+    def under(self, parts: np.ndarray) -> np.ndarray:
+        """Whether each window is filed under one of the flagged ``parts``."""
+        return np.repeat(parts[self.part_of_run], self.run_sizes)
+
+
+def _earlier_here(buckets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Whether a bucket also occurs at a lower rank; ``ranks`` ascend."""
+    distinct, at = np.unique(buckets, return_inverse=True)
+    first = np.zeros(len(distinct), np.int64)
+    first[at[::-1]] = ranks[::-1]  # the first occurrence is written last
+    return first[at] < ranks
+
+
+def _dealt(shelf: int, buckets: np.ndarray, slots: int) -> pa.Table:
+    """Sorted ``buckets`` of a shelf, cut into one row for each slot, an equal range of identifiers."""
+    edges = np.searchsorted(buckets, np.arange(1, slots, dtype=np.uint64) * np.uint64((2**64 - 1) // slots))
+    rows = [(slot, part.tobytes()) for slot, part in enumerate(np.split(buckets, edges)) if len(part)]
+    return pa.table({"shelf": pa.array([shelf] * len(rows), pa.int32()), "slot": pa.array([s for s, _ in rows], pa.int32()),
+                     "buckets": pa.array([b for _, b in rows], pa.binary())})
+
+
+def _compared(asked: DataFrame, step: str) -> DataFrame:
+    """For each shelf and slot, flags that tell which buckets another shelf has (``parts``) or an earlier one (``windows``)."""
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("shelf")
+        sent = [np.frombuffer(b, np.uint64) for b in rows["buckets"].to_pylist()]
+        buckets = np.concatenate(sent)
+        order = np.argsort(buckets, kind="stable")
+        equal = buckets[order][1:] == buckets[order][:-1]
+        found = np.zeros(len(buckets), bool)
+        found[order[1:]] = equal
+        if step == "parts":
+            found[order[:-1]] |= equal
+        flags = [part.tobytes() for part in np.split(found, np.cumsum([len(s) for s in sent])[:-1])]
+        return pa.table({"shelf": rows["shelf"], "slot": rows["slot"], "step": pa.array([step] * len(flags)),
+                         "flags": pa.array(flags, pa.binary())})
+
+    return asked.groupBy("slot").applyInArrow(compare, "shelf int, slot int, step string, flags binary")
+
+
+def _flags(answers: pa.Table, step: str) -> np.ndarray:
+    """The flags of one step in the order in which the shelf's buckets were sent."""
+    rows = sorted((r["slot"], r["flags"]) for r in answers.to_pylist() if r["step"] == step)
+    return np.frombuffer(b"".join(flags for _, flags in rows), bool)
+
+
+def _spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     """The maximal runs of bytes that windows at the sorted ``starts`` cover."""
-    at = np.array(starts, np.int64)
-    breaks = np.flatnonzero(np.diff(at) > length)
-    return list(zip(at[np.concatenate([[0], breaks + 1])].tolist(), (at[np.append(breaks, len(at) - 1)] + length).tolist()))
-
-
-def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """Columns doc_id, n_bytes, n_removed, n_spans and ``kept``, the bytes that stay."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, value, starts in zip(*(batch.column(i) for i in range(3))):
-                text = (value.as_py() or "").encode("utf-8", "surrogatepass")
-                runs = covered_runs(starts.as_py(), length) if starts.is_valid else []
-                ends = [0] + [b for _, b in runs]
-                kept = b"".join(text[a:b] for a, b in zip(ends, [a for a, _ in runs] + [len(text)]))
-                rows.append((doc_id.as_py(), len(text), len(text) - len(kept), len(runs), kept))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
-
-    names, types = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"], [pa.int64()] * 4 + [pa.binary()]
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(repeated_windows(docs, length), "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    if not len(starts):
+        return []
+    breaks = np.flatnonzero(np.diff(starts) > length)
+    return list(zip(starts[np.concatenate([[0], breaks + 1])].tolist(), (starts[np.append(breaks, len(starts) - 1)] + length).tolist()))
+
+
+def _on_shelves(docs: DataFrame, shelf_bytes: int) -> tuple[DataFrame, int]:
+    """Columns shelf, doc_id and text as bytes, and the number of shelves."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shelves = size // shelf_bytes + 1
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / shelves for i in range(1, shelves)] or [0.5], 20 * shelves + 10_000)).first()[0]
+    bounds = np.unique(np.array(cuts or [], np.int64))
+
+    @F.pandas_udf("int")
+    def shelf(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, ids.to_numpy(np.int64)).astype(np.int32))
+
+    return docs.select(shelf("doc_id").alias("shelf"), "doc_id", F.encode("text", "UTF-8").alias("text")), shelves
+
+
+def without_repeats(docs: DataFrame, length: int = 50, shelf_bytes: int = 4_000_000) -> DataFrame:
+    """Columns doc_id, n_bytes, n_removed, n_spans and ``kept``, the bytes that stay.
+
+    ``shelf_bytes`` is the mean size of the text that a task holds at once. It needs some 50 times as much memory.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    shelved, shelves = _on_shelves(texts.filter("doc_id is not null"), shelf_bytes)
+    slots = shelves // 2 + 1
+    asked = "shelf int, slot int, buckets binary"
+
+    def ask_parts(rows: pa.Table) -> pa.Table:
+        return _dealt(rows["shelf"][0].as_py(), Shelf(rows["text"].to_pylist(), length).parts, slots)
+
+    def ask_windows(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        if not answers.num_rows:
+            return _dealt(0, np.zeros(0, np.uint64), slots)
+        shelf = Shelf(rows["text"].to_pylist(), length)
+        return _dealt(rows["shelf"][0].as_py(), np.unique(shelf.windows()[shelf.under(_flags(answers, "parts"))]), slots)
+
+    def remove(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        all_texts, ids = rows["text"].to_pylist(), rows["doc_id"].to_numpy()
+        shelf, ranks = Shelf(all_texts, length), np.unique(ids, return_inverse=True)[1]
+        repeated = np.zeros(sum(shelf.sizes), bool)
+        if len(repeated):
+            windows, of_window = shelf.windows(), np.repeat(ranks, shelf.sizes)
+            elsewhere = shelf.under(_flags(answers, "parts"))
+            repeated[elsewhere] = _flags(answers, "windows")[np.unique(windows[elsewhere], return_inverse=True)[1]]
+            several = np.zeros(len(shelf.parts), bool)
+            several[shelf.part_of_run[_earlier_here(shelf.filed, ranks[shelf.run_docs])]] = True
+            here = shelf.under(several)
+            repeated[here] |= _earlier_here(windows[here], of_window[here])
+        result = []
+        for doc_id, text, marks in zip(ids.tolist(), all_texts, np.split(repeated, np.cumsum(shelf.sizes)[:-1])):
+            spans = _spans(np.flatnonzero(marks), length)
+            ends = [0] + [b for _, b in spans]
+            kept = b"".join(text[a:b] for a, b in zip(ends, [a for a, _ in spans] + [len(text)]))
+            result.append((doc_id, len(text), len(text) - len(kept), len(spans), kept))
+        kinds = [pa.int64()] * 4 + [pa.binary()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*result), kinds)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    by_shelf = shelved.groupBy("shelf")
+    parts = _compared(by_shelf.applyInArrow(ask_parts, asked), "parts")
+    windows = _compared(by_shelf.cogroup(parts.groupBy("shelf")).applyInArrow(ask_windows, asked), "windows")
+    rest = by_shelf.cogroup(parts.unionByName(windows).groupBy("shelf")).applyInArrow(remove, RESULT)
+    unnamed = texts.filter("doc_id is null").select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+        F.lit(0).cast("long").alias("n_spans"), F.encode("text", "UTF-8").alias("kept"))
+    return rest.unionByName(unnamed)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -147,7 +147,8 @@ def test_byte_pairs_round_trip_and_pieces_equal_the_pattern(docs, rows, no_docs)
     assert byte_bpe.encoded(no_docs, ranks).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(docs, rows, no_docs):
+@pytest.mark.parametrize("shelf_bytes", [4_000_000, 20_000])
+def test_repeated_passages_equal_brute_force(docs, rows, no_docs, shelf_bytes):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     first: dict[bytes, int] = {}
     for doc_id, text in texts:
@@ -160,6 +161,13 @@ def test_repeated_passages_equal_brute_force(docs, rows, no_docs):
             if first[text[k:k + 50]] < doc_id:
                 gone.update(range(k, k + 50))
         want[doc_id] = hashlib.sha256(bytes(b for i, b in enumerate(text) if i not in gone)).hexdigest()
-    got = repeated_text.without_repeats(docs).collect()
+    got = repeated_text.without_repeats(docs, shelf_bytes=shelf_bytes).collect()
     assert {r.doc_id: hashlib.sha256(r.kept).hexdigest() for r in got} == want
     assert repeated_text.without_repeats(no_docs).count() == 0
+
+
+def test_repeated_passages_leave_rows_without_an_id_and_rows_of_one_id(spark):
+    text = "the same made-up passage, long enough to count as one that repeats"
+    rows = spark.createDataFrame([(None, text), (4, text), (4, text), (9, text), (9, None)], "doc_id long, text string")
+    got = repeated_text.without_repeats(rows).collect()
+    assert sorted((r.doc_id or 0, r.n_removed, r.n_spans) for r in got) == [(0, 0, 0), (4, 0, 0), (4, 0, 0), (9, 0, 0), (9, len(text), 1)]
