@@ -7,11 +7,13 @@ are reused for longer ones in this way until they cover the whole match length.
 Identifiers are 64-bit hashes, so tasks agree on them without exchanging ranks.
 
 Documents stand on shelves, ranges of ``doc_id`` that a task can hold. Shelves
-compare buckets in two steps. Each window of full length is filed under the least
+compare buckets in three steps. Each window of full length is filed under the least
 short bucket inside it, so equal windows are always filed alike. Shelves first
-exchange these few short buckets, and then the full buckets of those windows
-alone that are filed under one that another shelf has too. A shelf sends a bucket once, however
-many copies it holds, and gets back one flag for it. So no bucket gathers more rows than there are shelves.
+exchange these few short buckets. Next come runs, neighbouring windows filed alike:
+one that an earlier shelf has whole is repeated whole. Only the windows of the other
+runs, at the edges of repeats, are compared one by one. A shelf sends a bucket once,
+however many copies it holds, and gets back one flag for it. So no bucket gathers
+more rows than there are shelves.
 
 A null text is empty. Where documents repeat a passage, the one with the least
 ``doc_id`` keeps it; rows that share a ``doc_id`` don't count as repeats of each
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from sirenflow.llm.tables import read_table, whole_text
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, with evenly spread bits
+PART_ID = np.uint32  # enough for short buckets: a false match only has more windows compared
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -60,7 +63,7 @@ class Shelf:
     """The windows of some documents, in runs that are filed under the same short bucket."""
 
     def __init__(self, texts: list[bytes], length: int):
-        part = max(1, length // 3)
+        part = max(1, length // 2)
         self.length, self.part = length, part
         self.shorts, firsts, self.sizes = [], [], []
         for text in texts:
@@ -82,9 +85,15 @@ class Shelf:
         """The full bucket of every window, document after document."""
         return np.concatenate([np.zeros(0, np.uint64), *(refined(s, self.part, self.length) for s in self.shorts if s is not None)])
 
-    def under(self, parts: np.ndarray) -> np.ndarray:
-        """Whether each window is filed under one of the flagged ``parts``."""
-        return np.repeat(parts[self.part_of_run], self.run_sizes)
+    def runs(self, windows: np.ndarray) -> np.ndarray:
+        """One bucket for all windows of each run."""
+        if not len(windows):
+            return windows
+        return joined_buckets(np.add.reduceat(windows, np.cumsum(self.run_sizes) - self.run_sizes), self.filed)
+
+    def in_runs(self, runs: np.ndarray) -> np.ndarray:
+        """Whether each window is in one of the flagged ``runs``."""
+        return np.repeat(runs, self.run_sizes)
 
 
 def _earlier_here(buckets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -95,19 +104,22 @@ def _earlier_here(buckets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return first[at] < ranks
 
 
-def _dealt(shelf: int, buckets: np.ndarray, slots: int) -> pa.Table:
-    """Sorted ``buckets`` of a shelf, cut into one row for each slot, an equal range of identifiers."""
+def _dealt(shelf: int, buckets: np.ndarray, slots: int, kind: type = np.uint64) -> pa.Table:
+    """Sorted ``buckets`` of a shelf, cut into one row for each slot, an equal range of identifiers.
+
+    A narrower ``kind`` sends their low bits alone.
+    """
     edges = np.searchsorted(buckets, np.arange(1, slots, dtype=np.uint64) * np.uint64((2**64 - 1) // slots))
-    rows = [(slot, part.tobytes()) for slot, part in enumerate(np.split(buckets, edges)) if len(part)]
+    rows = [(slot, part.astype(kind).tobytes()) for slot, part in enumerate(np.split(buckets, edges)) if len(part)]
     return pa.table({"shelf": pa.array([shelf] * len(rows), pa.int32()), "slot": pa.array([s for s, _ in rows], pa.int32()),
                      "buckets": pa.array([b for _, b in rows], pa.binary())})
 
 
 def _compared(asked: DataFrame, step: str) -> DataFrame:
-    """For each shelf and slot, flags that tell which buckets another shelf has (``parts``) or an earlier one (``windows``)."""
+    """For each shelf and slot, flags that tell which buckets an earlier shelf has, or any other one for ``parts``."""
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("shelf")
-        sent = [np.frombuffer(b, np.uint64) for b in rows["buckets"].to_pylist()]
+        sent = [np.frombuffer(b, PART_ID if step == "parts" else np.uint64) for b in rows["buckets"].to_pylist()]
         buckets = np.concatenate(sent)
         order = np.argsort(buckets, kind="stable")
         equal = buckets[order][1:] == buckets[order][:-1]
@@ -128,6 +140,14 @@ def _flags(answers: pa.Table, step: str) -> np.ndarray:
     return np.frombuffer(b"".join(flags for _, flags in rows), bool)
 
 
+def _runs_elsewhere(shelf: Shelf, runs: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Runs that an earlier shelf has whole, and other runs of which another shelf may have windows."""
+    shared = _flags(answers, "parts")[shelf.part_of_run]
+    whole = np.zeros(len(runs), bool)
+    whole[shared] = _flags(answers, "runs")[np.unique(runs[shared], return_inverse=True)[1]]
+    return whole, shared & ~whole
+
+
 def _spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     """The maximal runs of bytes that windows at the sorted ``starts`` cover."""
     if not len(starts):
@@ -161,13 +181,18 @@ def without_repeats(docs: DataFrame, length: int = 50, shelf_bytes: int = 4_000_
     asked = "shelf int, slot int, buckets binary"
 
     def ask_parts(rows: pa.Table) -> pa.Table:
-        return _dealt(rows["shelf"][0].as_py(), Shelf(rows["text"].to_pylist(), length).parts, slots)
+        return _dealt(rows["shelf"][0].as_py(), Shelf(rows["text"].to_pylist(), length).parts, slots, PART_ID)
+
+    def ask_runs(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        shelf = Shelf(rows["text"].to_pylist(), length)
+        shared = _flags(answers, "parts")[shelf.part_of_run]
+        return _dealt(rows["shelf"][0].as_py(), np.unique(shelf.runs(shelf.windows())[shared]), slots)
 
     def ask_windows(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        if not answers.num_rows:
-            return _dealt(0, np.zeros(0, np.uint64), slots)
         shelf = Shelf(rows["text"].to_pylist(), length)
-        return _dealt(rows["shelf"][0].as_py(), np.unique(shelf.windows()[shelf.under(_flags(answers, "parts"))]), slots)
+        windows = shelf.windows()
+        _, partly = _runs_elsewhere(shelf, shelf.runs(windows), answers)
+        return _dealt(rows["shelf"][0].as_py(), np.unique(windows[shelf.in_runs(partly)]), slots)
 
     def remove(rows: pa.Table, answers: pa.Table) -> pa.Table:
         rows = rows.sort_by("doc_id")
@@ -176,11 +201,12 @@ def without_repeats(docs: DataFrame, length: int = 50, shelf_bytes: int = 4_000_
         repeated = np.zeros(sum(shelf.sizes), bool)
         if len(repeated):
             windows, of_window = shelf.windows(), np.repeat(ranks, shelf.sizes)
-            elsewhere = shelf.under(_flags(answers, "parts"))
-            repeated[elsewhere] = _flags(answers, "windows")[np.unique(windows[elsewhere], return_inverse=True)[1]]
+            whole, partly = map(shelf.in_runs, _runs_elsewhere(shelf, shelf.runs(windows), answers))
+            repeated[whole] = True
+            repeated[partly] = _flags(answers, "windows")[np.unique(windows[partly], return_inverse=True)[1]]
             several = np.zeros(len(shelf.parts), bool)
             several[shelf.part_of_run[_earlier_here(shelf.filed, ranks[shelf.run_docs])]] = True
-            here = shelf.under(several)
+            here = shelf.in_runs(several[shelf.part_of_run])
             repeated[here] |= _earlier_here(windows[here], of_window[here])
         result = []
         for doc_id, text, marks in zip(ids.tolist(), all_texts, np.split(repeated, np.cumsum(shelf.sizes)[:-1])):
@@ -193,8 +219,10 @@ def without_repeats(docs: DataFrame, length: int = 50, shelf_bytes: int = 4_000_
 
     by_shelf = shelved.groupBy("shelf")
     parts = _compared(by_shelf.applyInArrow(ask_parts, asked), "parts")
-    windows = _compared(by_shelf.cogroup(parts.groupBy("shelf")).applyInArrow(ask_windows, asked), "windows")
-    rest = by_shelf.cogroup(parts.unionByName(windows).groupBy("shelf")).applyInArrow(remove, RESULT)
+    runs = _compared(by_shelf.cogroup(parts.groupBy("shelf")).applyInArrow(ask_runs, asked), "runs")
+    answers = parts.unionByName(runs)
+    windows = _compared(by_shelf.cogroup(answers.groupBy("shelf")).applyInArrow(ask_windows, asked), "windows")
+    rest = by_shelf.cogroup(answers.unionByName(windows).groupBy("shelf")).applyInArrow(remove, RESULT)
     unnamed = texts.filter("doc_id is null").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
         F.lit(0).cast("long").alias("n_spans"), F.encode("text", "UTF-8").alias("kept"))
