@@ -133,3 +133,31 @@ def test_within_radius_equals_brute_force(spark):
            for r in coverage.calls_within_radius_per_station(_calls_df(spark, pts), _stations_df(spark, st), 1.0).collect()}
     want = {i: int(sum(_np_km(p[1], p[2], s[1], s[2]) <= 1.0 for p in pts)) for i, s in enumerate(st)}
     assert out == want
+
+
+def test_calls_of_a_busy_point_are_split_between_tasks(spark):
+    rng = np.random.default_rng(3)
+    st = [(f"s{i}", float(rng.uniform(45, 46)), float(rng.uniform(-123, -122))) for i in range(20)]
+    lat, lon = np.array([s[1] for s in st]), np.array([s[2] for s in st])
+    places = [(float(rng.uniform(45, 46)), float(rng.uniform(-123, -122))) for _ in range(200)]
+    nearest = [st[int(np.argmin(_np_km(a, b, lat, lon)))][0] for a, b in places]
+    places = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "place int, Incident_Latitude double, Incident_Longitude double")
+    # A third of the calls come from place 0.
+    calls = spark.range(0, 60_000, 1, 8).selectExpr("id", "cast(if(id % 3 = 0, 0, id % 200) as int) place").join(F.broadcast(places), "place")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        pairs = matching.station_candidates(calls, _stations_df(spark, st)).withColumn("task", F.spark_partition_id())
+        busy = pairs.filter("place = 0").groupBy("task").agg(F.countDistinct("id").alias("n")).collect()
+        found = pairs.groupBy("id", "place").agg(F.min_by("Station_Name", "km").alias("name")).groupBy("place", "name").count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert sum(r.n for r in busy) >= 20_000 and max(r.n for r in busy) < 10_000
+    assert sum(r["count"] for r in found) == 60_000
+    assert all(r.name == nearest[r.place] for r in found)
