@@ -81,10 +81,13 @@ def _synthetic(spark, n=4000, seed=0):
 def test_network_learns_is_reproducible_and_ranks_noise_last(spark):
     df = _synthetic(spark)
     tr, va = df.filter("fold = 'train'"), df.filter("fold = 'valid'")
-    spec = NetworkSpec(target="ocurrences", numeric=("month", "noise"), categorical=("type", "station_name"),
-                       partitions=4)
+    spec = NetworkSpec(target="ocurrences", numeric=("month", "noise"), categorical=("type", "station_name"))
     a = fit_network(tr, va, spec, key=("sample_id",))
-    b = fit_network(tr.repartition(3), va, spec, key=("sample_id",))
+    # Other partitions, as on a cluster with another number of cores.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    b = fit_network(tr.repartition(5), va, spec, key=("sample_id",))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
     assert all(np.array_equal(a.weights[k], b.weights[k]) for k in a.weights)
     pred = a.transform(va.filter("station_name <> 'station 0'"))
     mean = tr.agg(F.avg("ocurrences")).first()[0]
