@@ -3,11 +3,14 @@
 Every document is measured by fixed rules. Rule failures are then counted per
 host. A host's failure rate is shrunk towards the corpus with a beta prior
 fitted to all hosts, so a host with three pages is not judged by three pages.
-A host whose shrunk rate passes a rule's limit is rejected, and the verdict is
-joined back to its documents. Everything is a DataFrame expression.
-
-Null text has no words. Documents without a host are judged by their own text
-only. Repeated rows are measured like any other row. An empty table gives an
+A host whose shrunk rate passes the limit is rejected with all its documents.
+Short and repetitive documents are rejected anywhere. So are those with too many
+symbols or copied lines, but the host's rate counts there as one more character
+or line: one copied line in three is too little to reject a page of a clean
+host, and enough on a host that often fails. Everything is a DataFrame expression.
+
+Null text has no words. A document without a host has no failures held against
+it. Repeated rows are measured like any other row. An empty table gives an
 empty result.
 """
 
@@ -99,36 +102,47 @@ def failures(rules: QualityRules) -> dict[str, Column]:
     }
 
 
-def rejected_hosts(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Hosts with a shrunk failure rate above the limit, and the worst rule.
+def host_rates(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each host's shrunk failure rates for symbols and copied lines, and its worst rate and rule if above the limit.
 
     The beta prior of each rule has the mean and variance of the hosts' rates.
     """
     fails = failures(rules)
     counted = measured.filter("host is not null").groupBy("host").agg(
         F.count(F.lit(1)).alias("docs"), *[F.sum(c.cast("long")).alias(k) for k, c in fails.items()])
-    rates = counted.select("host", "docs", F.explode(F.array(
-        *[F.struct(F.lit(k).alias("rule"), F.col(k).alias("failed")) for k in fails])).alias("x")).select(
-        "host", "docs", "x.*")
-    rate = F.col("failed") / F.col("docs")
-    mean, spread = F.col("mean"), F.greatest(F.col("spread"), F.lit(1e-9))
-    weight = F.least(F.lit(rules.max_prior_weight), F.greatest(F.lit(1.0), mean * (1 - mean) / spread - 1))
-    prior = rates.groupBy("rule").agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread")).select(
-        "rule", "mean", weight.alias("weight"))
-    shrunk = (F.col("failed") + F.col("mean") * F.col("weight")) / (F.col("docs") + F.col("weight"))
-    return (rates.join(prior, "rule").withColumn("rate", shrunk).filter(F.col("rate") > rules.host_limit)
-            .groupBy("host").agg(F.max(F.struct("rate", "rule")).alias("worst"))
-            .select("host", F.col("worst.rate").alias("host_rate"), F.col("worst.rule").alias("host_rule")))
+    priors = []
+    for k in fails:
+        rate = F.col(k) / F.col("docs")
+        priors += [F.avg(rate).alias(f"{k}_mean"), F.greatest(F.var_pop(rate), F.lit(1e-9)).alias(f"{k}_spread")]
+
+    def shrunk(k: str) -> Column:
+        mean = F.col(f"{k}_mean")
+        weight = F.least(F.lit(rules.max_prior_weight), F.greatest(F.lit(1.0), mean * (1 - mean) / F.col(f"{k}_spread") - 1))
+        return (F.col(k) + mean * weight) / (F.col("docs") + weight)
+
+    rates = counted.crossJoin(F.broadcast(counted.agg(*priors))).select("host", *[shrunk(k).alias(f"{k}_rate") for k in fails])
+    worst = F.greatest(*[F.struct(F.col(f"{k}_rate").alias("rate"), F.lit(k).alias("rule")) for k in fails])
+    return rates.withColumn("worst", F.when(worst["rate"] > rules.host_limit, worst)).select(
+        "host", F.col("worst.rate").alias("host_rate"), F.col("worst.rule").alias("host_rule"),
+        "symbols_rate", "copied_lines_rate")
+
+
+def _fails_on_host(part: str, whole: str, percent: int, rate: str) -> Column:
+    """Whether the share of ``part`` is too high, also with one more unit that fails at the host's rate."""
+    share = (F.col(part) + F.coalesce(F.col(rate), F.lit(0.0))) / (F.col(whole) + 1)
+    return (100 * F.col(part) > percent * F.col(whole)) & (100 * share > percent)
 
 
 def judge(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Measured rows with ``base_failed``, the verdict on their host, and ``kept``."""
+    """Measured rows with ``base_failed`` (short or repetitive), the verdict on their host, and ``kept``."""
     measured = stored(measured, "quality-measures")
     fails = failures(rules)
-    # As a written table the verdicts have a known size: Spark broadcasts them, or splits busy hosts in the join.
-    hosts = stored(rejected_hosts(measured, rules), "rejected-hosts")
+    # As a written table the rates have a known size: Spark broadcasts them, or splits busy hosts in the join.
+    hosts = stored(host_rates(measured, rules), "host-rates")
+    junk = (_fails_on_host("n_symbols", "word_chars", rules.max_symbol_percent, "symbols_rate")
+            | _fails_on_host("n_dup_lines", "n_lines", rules.max_dup_line_percent, "copied_lines_rate"))
     return (measured.withColumn("base_failed", fails["short"] | fails["repetitive"]).join(hosts, "host", "left")
-            .withColumn("kept", ~F.col("base_failed") & F.col("host_rate").isNull()))
+            .withColumn("kept", ~F.col("base_failed") & ~junk & F.col("host_rate").isNull()))
 
 
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -50,6 +50,23 @@ def test_host_is_rejected_only_on_many_failures(spark):
     assert {r.host for r in judged.filter("host_rate is not null").select("host").distinct().collect()} == {"bad.example"}
 
 
+def test_junk_is_rejected_on_a_clean_host_and_few_copied_lines_only_on_a_bad_one(spark):
+    def words(i: int) -> str:
+        return " ".join(f"w{i}x{k}" for k in range(60))
+
+    # Made-up documents: "junk" is a tenth and more symbols, "third" repeats one line of three.
+    def third(i: int) -> str:
+        return f"{words(i)}\nmore\nmore"
+
+    rows = [(i, words(i), f"good{i % 4}.example") for i in range(200)] + [(1000, words(1) + " #$%" * 20, "good1.example")]
+    rows += [(1001, third(1), "good1.example"), (1002, third(2), None), (1003, words(2) + " #$%" * 20, None)]
+    rows += [(2000 + i, third(i) if i % 4 else words(i), "bad.example") for i in range(200)]
+    judged = quality.judge(quality.measure(spark.createDataFrame(rows, "doc_id long, text string, source string"))).collect()
+    assert not any(r.host_rate for r in judged)
+    dropped = {r.row.doc_id for r in judged if not r.kept}
+    assert dropped == {1000, 1003} | {2000 + i for i in range(200) if i % 4}
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.text_digest, lambda text: F.substring(F.sha2(text, 256), 1, 1)])
 def test_exact_copies_even_when_digests_collide(docs, rows, digest):
     groups: dict[str, list[int]] = {}
