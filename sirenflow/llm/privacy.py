@@ -1,13 +1,13 @@
 """Removal of personal data and of the terms that give it away.
 
 Fixed patterns find protected entities: e-mail addresses, IP addresses, card
-numbers and phone numbers. Each one's neighbouring words are then weighed by
+numbers and phone numbers. All words of their documents are then weighed by
 co-occurrence over the whole corpus. The pointwise mutual information of a term
 and an entity, as a share of the entity's own information, says how much of it
-the term reveals: 1 means that the term occurs nowhere else. Terms above the
-lower threshold are generalised, those above the higher one removed. A term
-must go with an entity in several different contexts, so copies of one text
-reveal nothing.
+the term reveals: near 1, the term occurs nowhere else. The estimate is shrunk
+towards the entity's share of all documents, so few documents say less than many.
+Terms above the lower threshold are generalised, those above the higher one
+removed, wherever they stand in the entity's documents. Equal texts count once.
 
 A null text is empty. Repeated rows get the same spans. Texts are searched
 whole, in time that grows with their length. An empty table gives an empty
@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -47,11 +47,9 @@ BITS = 2**23  # size of the filter of candidate terms: one megabyte at any corpu
 
 @dataclass(frozen=True)
 class Disclosure:
-    """``reach``: characters searched on each side of an entity, for at most ``neighbours`` terms."""
+    """``prior_weight``: documents that the entity's share of the corpus counts as, beside those that hold a term."""
 
-    neighbours: int = 5
-    reach: int = 120
-    min_contexts: int = 3
+    prior_weight: float = 1.0
     generalise_at: float = 0.9
     remove_at: float = 0.98
 
@@ -87,49 +85,54 @@ def find_entities(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def neighbours(text: str, span: tuple[int, int, int], rules: Disclosure) -> list[tuple[str, int, int]]:
-    """The terms (lower case, start, end) closest to a span on both sides."""
-    start, _, end = span
-    low, high = max(0, start - rules.reach), min(len(text), end + rules.reach)
-    before = [m for m in TERM.finditer(text, low, start) if m.start() > low or low == 0][-rules.neighbours:]
-    after = [m for m in TERM.finditer(text, end, high) if m.end() < high or high == len(text)][:rules.neighbours]
-    return [(m.group().lower(), m.start(), m.end()) for m in before + after]
+def term_places(text: str, spans: list[tuple[int, int, int]]) -> dict[str, list[tuple[int, int]]]:
+    """Each term (lower case) of a text, with its places (start, end) outside the ordered ``spans``."""
+    places: dict[str, list[tuple[int, int]]] = {}
+    at = covered = 0
+    for m in TERM.finditer(text):
+        start, end = m.span()
+        while at < len(spans) and spans[at][0] < end:
+            covered = max(covered, spans[at][2])
+            at += 1
+        found = places.setdefault(m.group().lower(), [])
+        if start >= covered:
+            found.append((start, end))
+    return places
 
 
-SCANNED = ("doc_id long, text_key long, spans array<struct<start: int, kind: int, stop: int>>, "
-           "near array<struct<entity: string, context: long, term: string, start: int, stop: int>>")
+SCANNED = ("doc_id long, text_key long, spans array<struct<start: int, kind: int, stop: int>>, entities array<string>, "
+           "terms array<struct<term: string, places: array<struct<start: int, stop: int>>>>")
 
 
-def scan(docs: DataFrame, rules: Disclosure) -> DataFrame:
-    """Entities of each text and the terms around them, as offsets in code points."""
+def scan(docs: DataFrame) -> DataFrame:
+    """Entities of each text and, where it has any, all its terms, with offsets in code points."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            all_spans, all_near = [], []
+            all_spans, all_entities, all_terms = [], [], []
             for value in batch.column("text"):
                 text = value.as_py()
-                spans, near = find_entities(text), []
-                for s in spans:
-                    entity = f"{KINDS[s[1]]}:{text[s[0]:s[2]].lower() if s[1] < 2 else DIGITS.sub('', text[s[0]:s[2]])}"
-                    terms = [t for t in neighbours(text, s, rules) if not any(a < t[2] and t[1] < b for a, _, b in spans)]
-                    context = zlib.crc32(" ".join(t[0] for t in terms).encode("utf-8", "surrogatepass"))
-                    near += [dict(entity=entity, context=context, term=t, start=a, stop=b) for t, a, b in terms]
+                spans = find_entities(text)
                 all_spans.append([dict(start=a, kind=k, stop=b) for a, k, b in spans])
-                all_near.append(near)
+                all_entities.append(list({f"{KINDS[k]}:{text[a:b].lower() if k < 2 else DIGITS.sub('', text[a:b])}"
+                                          for a, k, b in spans}))
+                all_terms.append(list(term_places(text, spans).items()) if spans else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(all_spans, types[0]), pa.array(all_near, types[1])],
-                names=["doc_id", "text_key", "spans", "near"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(all_spans, span_type),
+                 pa.array(all_entities, pa.list_(pa.string())), pa.array(all_terms, term_type)],
+                names=["doc_id", "text_key", "spans", "entities", "terms"])
 
-    types = (pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("stop", pa.int32())])),
-             pa.list_(pa.struct([("entity", pa.string()), ("context", pa.int64()), ("term", pa.string()),
-                                 ("start", pa.int32()), ("stop", pa.int32())])))
+    span_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("stop", pa.int32())]))
+    place_type = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+    term_type = pa.list_(pa.struct([("term", pa.string()), ("places", place_type)]))
     text = whole_text()
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_key"), text.alias("text")).mapInArrow(
         run, SCANNED)
 
 
-def _holding(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many documents each of ``terms`` occurs (term, holding).
+def _holding(docs: DataFrame, terms: DataFrame, copies: DataFrame) -> DataFrame:
+    """In how many different texts each of ``terms`` occurs (term, holding).
 
+    Each of n equal texts counts as 1/n; ``copies`` lists (text_key, n) for n above 1.
     A bit array of fixed size lets most other words go before the shuffle; the join drops the rest.
     """
     bit = F.pmod(F.crc32(F.col("term")), F.lit(BITS))
@@ -143,49 +146,71 @@ def _holding(docs: DataFrame, terms: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, crc = shared.value, zlib.crc32
         for batch in batches:
-            found: Counter[str] = Counter()
-            for value in batch.column("text"):
-                found.update(w for w in set(TERM.findall((value.as_py() or "").lower()))
-                             if wanted[crc(w.encode("utf-8", "surrogatepass")) % BITS])
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
+            once: Counter[str] = Counter()
+            shared_texts: defaultdict[str, float] = defaultdict(float)
+            for value, n in zip(batch.column("text"), batch.column("n").to_pylist()):
+                words = {w.lower() for w in set(TERM.findall(value.as_py()))}
+                if n is None:
+                    once.update(words)
+                else:
+                    for w in words:
+                        shared_texts[w] += 1 / n
+            found = {w: once[w] + shared_texts.get(w, 0.0) for w in once.keys() | shared_texts.keys()
+                     if wanted[crc(w.encode("utf-8", "surrogatepass")) % BITS]}
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.float64())],
                                              names=["term", "n"])
 
-    counted = docs.select("text").mapInArrow(run, "term string, n long")
-    return counted.groupBy("term").agg(F.sum("n").alias("holding")).join(terms, "term", "left_semi")
+    text = whole_text()
+    weighed = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text")).join(copies, "text_key", "left")
+    counted = weighed.select("text", "n").mapInArrow(run, "term string, n double")
+    return counted.groupBy("term").agg(F.round(F.sum("n")).alias("holding")).join(terms, "term", "left_semi")
 
 
 def revealing_terms(docs: DataFrame, scanned: DataFrame, rules: Disclosure) -> DataFrame:
-    """Pairs (entity, term) above the threshold, with the share of the entity's information revealed."""
-    near = scanned.select("doc_id", "text_key", F.explode("near").alias("n")).select("doc_id", "text_key", "n.*")
-    together = stored(
-        near.groupBy("entity", "term", "context").agg(F.count_distinct("doc_id", "text_key").alias("docs"))
-        .groupBy("entity", "term").agg(F.sum("docs").alias("together"), F.count(F.lit(1)).alias("contexts"))
-        .filter(F.col("contexts") >= rules.min_contexts), "revealing-candidates")
-    if together.isEmpty():
-        return together.select("entity", "term", F.lit(0.0).alias("revealed"))
-    total = math.log(max(2, scanned.count()))
-    mentions = near.groupBy("entity").agg(F.count_distinct("doc_id", "text_key").alias("mentions"))
+    """Per text with entities: its terms above the threshold, with the largest share of an entity's information revealed."""
+    entities = scanned.select("text_key", F.explode("entities").alias("entity")).distinct()
+    mentions = stored(entities.groupBy("entity").agg(F.count(F.lit(1)).alias("mentions")), "entity-mentions")
+    most = mentions.agg(F.max("mentions")).first()[0]
+    if most is None:
+        return scanned.select("text_key", F.lit("").alias("term"), F.lit(0.0).alias("revealed")).limit(0)
+    texts = scanned.groupBy("text_key").agg(F.count(F.lit(1)).alias("n"))
+    total = texts.count()
+    copies = stored(texts.filter("n > 1"), "equal-texts")
+    terms = scanned.select("text_key", F.explode("terms.term").alias("term")).distinct()
+    weight, spare = rules.prior_weight, 1 - rules.generalise_at
+
+    def most_holding(mentions: Column) -> Column:
+        """A term in more texts than this is below the threshold, even if all texts with the entity hold it."""
+        return mentions * (1 + weight / total) * F.pow(total / mentions, F.lit(spare)) * (1 + 1e-9) - weight
+
+    # Common words go before they meet the entities, so the pairs stay few.
+    rare = stored(_holding(docs, terms.select("term").distinct(), copies)
+                  .filter(F.col("holding") <= most_holding(F.lit(most))), "rare-terms")
+    held = stored(terms.join(rare, "term"), "held-terms")
+    named = entities.join(mentions, "entity")
+    pairs = held.join(named, "text_key").filter(F.col("holding") <= most_holding(F.col("mentions")))
     # log(P(entity | term) / P(entity)) / -log(P(entity)); an entity in every document has no information.
-    information = F.lit(total) - F.log("mentions")
-    given_term = F.log(F.least(F.lit(1.0), F.col("together") / F.col("holding")))
-    return (together.join(_holding(docs, together.select("term").distinct()), "term").join(mentions, "entity")
-            .withColumn("revealed", F.when(information > 0, (given_term + information) / information))
-            .filter(F.col("revealed") >= rules.generalise_at).select("entity", "term", "revealed"))
+    information = F.log(total / F.col("mentions"))
+    given_term = F.log(F.least(F.lit(1.0), (F.col("together") + weight * F.col("mentions") / total) / (F.col("holding") + weight)))
+    revealed = stored(
+        pairs.groupBy("entity", "term", "mentions", "holding").agg(F.count(F.lit(1)).alias("together"))
+        .withColumn("revealed", F.when(information > 0, (given_term + information) / information))
+        .filter(F.col("revealed") >= rules.generalise_at).select("entity", "term", "revealed"), "revealing-terms")
+    return (pairs.select("text_key", "entity", "term").join(revealed, ["entity", "term"])
+            .groupBy("text_key", "term").agg(F.max("revealed").alias("revealed")))
 
 
 def private_spans(docs: DataFrame, rules: Disclosure = Disclosure()) -> DataFrame:
     """Per document: doc_id, text_key and all ``spans`` (start, kind, stop) to be masked, in order."""
-    scanned = stored(scan(docs, rules), "private-spans")
-    terms = revealing_terms(docs, scanned, rules)
+    scanned = stored(scan(docs), "private-spans")
     kind = F.when(F.col("revealed") >= rules.remove_at, KINDS.index("revealing")).otherwise(KINDS.index("term"))
-    more = (scanned.select("doc_id", "text_key", F.explode("near").alias("n")).select("doc_id", "text_key", "n.*")
-            .join(terms, ["entity", "term"]).groupBy("doc_id", "text_key", "start", "stop").agg(F.max(kind).alias("kind"))
-            .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
-            .agg(F.collect_list(F.struct("start", "kind", "stop")).alias("terms")))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    return scanned.drop("near").join(more, same, "left").select(
-        "doc_id", "text_key", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(
-            F.sort_array(F.concat("spans", F.col("terms").cast("array<struct<start: int, kind: int, stop: int>>")))).alias("spans"))
+    kinds = stored(revealing_terms(docs, scanned, rules).groupBy("text_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", kind.alias("kind")))).alias("kinds")), "revealing-by-text")
+    found = F.filter("terms", lambda t: F.map_contains_key("kinds", t["term"]))
+    more = F.flatten(F.transform(found, lambda t: F.transform(t["places"], lambda p: F.struct(
+        p["start"].alias("start"), F.element_at("kinds", t["term"]).alias("kind"), p["stop"].alias("stop")))))
+    return scanned.join(kinds, "text_key", "left").select("doc_id", "text_key", F.when(F.col("kinds").isNull(), F.col("spans"))
+                                                          .otherwise(F.sort_array(F.concat("spans", more))).alias("spans"))
 
 
 def mask(text: str, spans: list) -> str:

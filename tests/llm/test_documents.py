@@ -134,6 +134,19 @@ def test_entities_are_found_and_masked(spark, no_docs):
     assert privacy.sanitised(no_docs).count() == 0
 
 
+def test_revealing_terms_are_masked_anywhere_in_the_documents_of_an_entity(spark):
+    # Made-up addresses. "Quillon" stands far from the address and again at the end; copies of a text count once.
+    far = " river" * 100
+    rows = [(1, f"Quillon says{far} ann@corp.example{far} by quillon"), (2, f"says river bob@corp.example{far} flows")]
+    rows += [(100 + i, f"river says it flows by{' number' * (i % 50)}") for i in range(3000)]
+    rows += [(5000 + i, f"river number{i} of {'abcdefghij'[i % 10] * 4}{'abcdefghij'[i // 10 % 10] * 4}"
+              f"{'abcdefghij'[i // 100 % 10] * 4}{'abcdefghij'[i // 1000] * 4}") for i in range(3000)]
+    rows += [(9000 + i, rows[0][1]) for i in range(50)]
+    clean = {r.doc_id: r.text for r in privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[1] == f"[TERM] says{far} [EMAIL]{far} by [TERM]" == clean[9049]
+    assert clean[2] == f"says river [EMAIL]{far} flows" and all(clean[i] == t for i, t in rows[2:-50])
+
+
 def test_packing_places_every_id_once(docs, rows, no_docs):
     path = os.path.join(VOCABULARIES, "word_bpe_49k.json")
     encoder = WordEncoder(path)
