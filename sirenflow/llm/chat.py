@@ -1,20 +1,23 @@
 """Chat records of mixed layouts as one training format.
 
-Each record is a variant value. Its schema fingerprint is a hash of its nested
-field paths, without value types. The fingerprint selects a declarative layout
-that says where roles and texts lie, and the layout gives canonical turns. The
+Each record is a variant value. Declarative layouts say where roles and texts lie.
+The first layout whose fields the record has gives its canonical turns; other
+fields of the record are ignored. The
 template marks turns and escapes control strings inside them, so every text can
 be read back exactly.
 
 A null text is empty and a null role has an empty name. Turns with a null
 number come first; turns with equal numbers are ordered by role and text, and
-repeated ones all stay. A record of an unknown layout has null turns. An empty
+repeated ones all stay. A record of an unknown layout has null turns, and is
+returned as it came. An empty
 table gives an empty result.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,39 +27,46 @@ START, END = "<|im_start|>", "<|im_end|>"
 
 @dataclass(frozen=True)
 class Layout:
-    """A record layout: its field paths, and either one field per turn or a list of messages.
+    """A record layout: either one field per turn or a list of messages.
 
     ``fields`` lists (role, field) in turn order. ``messages`` names the list ("" for a
     record that is itself one message) and its role and text fields.
     """
 
-    paths: str
     fields: tuple[tuple[str, str], ...] = ()
     messages: tuple[str, str, str] | None = None
 
 
+# A layout stands before those that need only some of its fields.
 LAYOUTS = (
-    Layout("OBJECT<role, text>", messages=("", "role", "text")),
-    Layout("OBJECT<content, role>", messages=("", "role", "content")),
-    Layout("OBJECT<prompt, response>", fields=(("user", "prompt"), ("assistant", "response"))),
-    Layout("OBJECT<completion, prompt>", fields=(("user", "prompt"), ("assistant", "completion"))),
-    Layout("OBJECT<instruction, output>", fields=(("user", "instruction"), ("assistant", "output"))),
-    Layout("OBJECT<input, instruction, output>",
-           fields=(("system", "instruction"), ("user", "input"), ("assistant", "output"))),
-    Layout("OBJECT<messages: ARRAY<OBJECT<content, role>>>", messages=("messages", "role", "content")),
-    Layout("OBJECT<conversations: ARRAY<OBJECT<from, value>>>", messages=("conversations", "from", "value")),
+    Layout(messages=("messages", "role", "content")),
+    Layout(messages=("conversations", "from", "value")),
+    Layout(messages=("", "role", "text")),
+    Layout(messages=("", "role", "content")),
+    Layout(fields=(("user", "prompt"), ("assistant", "response"))),
+    Layout(fields=(("user", "prompt"), ("assistant", "completion"))),
+    Layout(fields=(("system", "instruction"), ("user", "input"), ("assistant", "output"))),
+    Layout(fields=(("user", "instruction"), ("assistant", "output"))),
 )
 # Names that some layouts give to the canonical roles.
 ROLES = {"human": "user", "gpt": "assistant"}
 
 
-def field_paths(record: Column) -> Column:
-    """The nested field names of a variant, sorted, without the types of their values."""
-    return F.regexp_replace(F.schema_of_variant(record), r": (?!ARRAY<OBJECT|OBJECT)[A-Z]+(\([0-9,]+\)|<[A-Z]+>)?", "")
+def _has(record: Column, field: str) -> Column:
+    return F.try_variant_get(record, f"$.{field}", "variant").isNotNull()
 
 
-def fingerprint(record: Column) -> Column:
-    return F.xxhash64(field_paths(record))
+def fits(record: Column, layout: Layout) -> Column:
+    """Whether the record has the fields that the layout needs. An empty list of messages fits."""
+    if layout.fields:
+        return reduce(and_, [_has(record, field) for _, field in layout.fields])
+    place, role, body = layout.messages
+    if not place:
+        return _has(record, role) & _has(record, body)
+    listed = F.try_variant_get(record, f"$.{place}", "array<variant>")
+    return F.coalesce((F.size(listed) == 0) | (
+        F.forall(listed, lambda m: _has(m, role) | _has(m, body))
+        & F.exists(listed, lambda m: _has(m, role)) & F.exists(listed, lambda m: _has(m, body))), F.lit(False))
 
 
 def _turns(record: Column, layout: Layout) -> Column:
@@ -75,10 +85,10 @@ def _turns(record: Column, layout: Layout) -> Column:
 
 
 def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """The record's turns as (role, text), by the layout that its fingerprint selects."""
-    mark, chosen = fingerprint(record), F.lit(None)
+    """The record's turns as (role, text), by the first layout that fits; null if none does."""
+    chosen = F.lit(None)
     for layout in reversed(layouts):
-        chosen = F.when(mark == F.xxhash64(F.lit(layout.paths)), _turns(record, layout)).otherwise(chosen)
+        chosen = F.when(fits(record, layout), _turns(record, layout)).otherwise(chosen)
     names = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
     return F.transform(chosen, lambda t: F.struct(
         F.coalesce(F.try_element_at(names, t["role"]), t["role"]).alias("role"), t["text"].alias("text")))
@@ -123,12 +133,19 @@ def read_back(formatted: Column) -> Column:
 def format_conversations(rows: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """One formatted conversation per ``conv_id`` from rows (conv_id, turn, record).
 
-    A record may hold one turn or several. Gives ``pieces`` and the joined ``formatted``.
+    A record may hold one turn or several. Gives ``pieces``, the joined ``formatted``, and in
+    ``unknown`` the records (turn, record as JSON) that fit no layout and so are missing in the text.
     """
-    turns = rows.select("conv_id", "turn", F.posexplode(canonical_turns(F.col("record"), layouts)).alias("part", "said"))
-    whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(
-        "turn", "part", F.col("said.role").alias("role"), F.col("said.text").alias("text")))).alias("turns"))
-    return (whole.select("conv_id", render(F.col("turns")).alias("pieces"))
+    read = rows.select("conv_id", "turn", "record", canonical_turns(F.col("record"), layouts).alias("read"))
+    turns = read.select(
+        "conv_id", "turn", F.when(F.col("read").isNull(), F.named_struct(
+            F.lit("turn"), F.col("turn"), F.lit("record"), F.to_json("record"))).alias("unknown"),
+        F.posexplode_outer("read").alias("part", "said"))
+    whole = turns.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("part").isNotNull(), F.struct(
+            "turn", "part", F.col("said.role").alias("role"), F.col("said.text").alias("text"))))).alias("turns"),
+        F.sort_array(F.collect_list("unknown")).alias("unknown"))
+    return (whole.select("conv_id", render(F.col("turns")).alias("pieces"), "unknown")
             .withColumn("formatted", F.array_join(F.transform("pieces", lambda p: p["text"]), "")))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 import random
 
 import numpy as np
@@ -20,7 +21,6 @@ def test_layouts_give_equal_turns_and_texts_survive(spark):
         {"prompt": hostile, "response": "fine"}, {"instruction": hostile, "output": "fine"},
         {"messages": [{"role": "user", "content": hostile}, {"role": "assistant", "content": "fine"}]},
         {"conversations": [{"from": "human", "value": hostile}, {"from": "gpt", "value": "fine"}]}]
-    import json
     rows = spark.createDataFrame([(i, 0, json.dumps(r)) for i, r in enumerate(records)], "conv_id long, turn long, j string")
     out = chat.format_conversations(rows.select("conv_id", "turn", F.parse_json("j").alias("record")))
     for r in out.select("pieces", chat.read_back(F.col("formatted")).alias("turns")).collect():
@@ -28,6 +28,21 @@ def test_layouts_give_equal_turns_and_texts_survive(spark):
         assert "".join(p.text for p in r.pieces if p.loss) == "fine"
 
 
+def test_other_fields_are_ignored_and_unknown_records_returned(spark):
+    # Made-up chat records.
+    said = [{"role": "user", "content": "hi", "name": "x"}, {"role": "assistant", "content": "yes"}]
+    records = [{"id": 1, "messages": said}, {"id": 2, "prompt": "hi", "response": "yes"}, {"messages": []}, {"question": "hi"},
+               {"messages": [{"speaker": "user", "line": "hi"}]}, {"instruction": "be", "input": "hi", "output": "yes", "id": 3}]
+    rows = spark.createDataFrame([(i, 0, json.dumps(r)) for i, r in enumerate(records)] + [(6, 0, None)],
+                                 "conv_id long, turn long, j string")
+    out = chat.format_conversations(rows.select("conv_id", "turn", F.parse_json("j").alias("record")))
+    got = {r.conv_id: r for r in out.select("conv_id", "unknown", chat.read_back(F.col("formatted")).alias("turns")).collect()}
+    pair = [("user", "hi"), ("assistant", "yes")]
+    assert [[tuple(t) for t in got[i].turns] for i in range(7)] == [pair, pair, [], [], [], [("system", "be"), *pair], []]
+    assert [[u.record and json.loads(u.record) for u in got[i].unknown] for i in range(7)] == [
+        [], [], [], [records[3]], [records[4]], [], [None]]
+
+
 def test_turn_rows_with_nulls(spark):
     rows = spark.createDataFrame([(1, None, None, "a"), (1, 0, "assistant", None), (1, 1, "us\ner", "b\n")],
                                  "conv_id long, turn long, role string, text string")
