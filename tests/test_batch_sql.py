@@ -11,7 +11,7 @@ import pytest
 from sirenflow.plans import batch, model_jobs
 from sirenflow.plans.batch_sql import REFERENCE_SQL
 
-from conftest import assert_same_rows, duck_for, sf_dir
+from table_helpers import assert_same_rows, duck_for, sf_dir
 
 ODD_CORE = ("clean_calls", "load_fire_stations", "match_calls_to_stations", "monthly_call_counts",
             "min_distance_per_incident", "latest_call_per_incident", "duplicate_call_rows",

@@ -15,7 +15,7 @@ from sirenflow.plans import batch, jobs
 from sirenflow.sources import stages, tables
 from sirenflow.streaming import jobs as sjobs
 
-from conftest import rows_of_spark, sf_dir
+from table_helpers import rows_of_spark, sf_dir
 
 
 def _fresh():
