@@ -21,11 +21,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+# Options for tables of long lists of numbers: neighbours are stored as small differences.
+LISTS = {"parquet.writer.version": "PARQUET_2_0", "compression": "zstd"}
+
+
+def stored(df: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, cutting its lineage."""
     spark = df.sparkSession
     path = work_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
