@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sirenflow.operators import cleaning, coverage, demand, feed_quality, features, matching
+from sirenflow.operators import cleaning, coverage, demand, feed_quality, features, matching, siting
 from sirenflow.plans.jobs import COUNTS_SCHEMA
 from sirenflow.session import checkpoint_root
 from sirenflow.sources import stages, tables
@@ -308,3 +308,14 @@ def type_label_variants(spark: SparkSession, folder: str) -> DataFrame:
 def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
     encoded = features.encode_categoricals(tables.read_demand_samples(spark, folder))
     return encoded.select("sample_id", "month", "type_index", "station_index", "fold")
+
+
+def new_station_sites(spark: SparkSession, folder: str, sites: int = 10, radius_km: float = 5.0) -> DataFrame:
+    """Facilities at which new stations would reach most calls that are beyond ``radius_km`` of all others."""
+    facilities = tables.read_city_features(spark, folder)
+    placed = ~(F.col("latitude").isNull() | F.isnan("latitude") | F.col("longitude").isNull() | F.isnan("longitude"))
+    is_station = F.lower(F.trim("city_feature")).isin("fire stations", "fire station")
+    chosen = siting.choose_sites(clean_calls(spark, folder), load_fire_stations(spark, folder), facilities.filter(placed & ~is_station),
+                                 sites, radius_km)
+    return chosen.join(facilities, "feature_id").select(
+        "step", "feature_id", "city_feature", "common_name", "newly_covered", "uncovered_left")

@@ -49,8 +49,8 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-# The demand network of the whole job. Months are categories, so each learns its own part of the season.
-JOB_SPEC = NetworkSpec(target="Ocurrences", numeric=(), categorical=("Month", "Type", "Station_Name"))
+# The demand network of the whole job.
+JOB_SPEC = NetworkSpec(target="Ocurrences", numeric=("Month",), categorical=("Type", "Station_Name"), periods={"Month": 12})
 COUNT_KEY = ("Year", "Month", "Type", "Station_Name")
 
 

@@ -16,8 +16,8 @@ from sirenflow.operators.regressor import DemandNetwork, NetworkSpec, fit_networ
 from sirenflow.session import checkpoint_root
 from sirenflow.sources import stages, tables
 
-# The demand-sample network. Months are categories, so each learns its own part of the season.
-SAMPLE_SPEC = NetworkSpec(target="ocurrences", numeric=("noise",), categorical=("month", "type", "station_name"))
+# The demand-sample network.
+SAMPLE_SPEC = NetworkSpec(target="ocurrences", numeric=("month", "noise"), categorical=("type", "station_name"), periods={"month": 12})
 
 
 def sample_network(spark: SparkSession, folder: str, spec: NetworkSpec = SAMPLE_SPEC) -> DemandNetwork:
