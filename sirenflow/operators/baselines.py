@@ -1,9 +1,7 @@
-"""Yardsticks and scores for the demand model: metrics, mean predictor, Poisson GLM."""
+"""Yardsticks and scores for the demand model: metrics and the mean predictor."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,37 +41,3 @@ def mean_predictor_baseline(samples: DataFrame, label: str = "ocurrences", fold:
         F.avg(err * err).alias("valid_mse"), F.count(F.lit(1)).alias("n_valid")
     ).select(F.lit(mean).cast("double").alias("train_mean"), "valid_mse",
              F.lit(int(stats["n_train"])).cast("long").alias("n_train"), "n_valid")
-
-
-def poisson_baseline(samples: DataFrame, label: str = "ocurrences",
-                     categorical=("type", "station_name", "month"), key: str = "sample_id",
-                     fold: str = "fold") -> DataFrame:
-    """Poisson log-linear fit on the training fold, scored on validation rows.
-
-    Each column enters as a category (one-hot, reference level dropped), the
-    fit is unpenalised IRLS run to a tight tolerance, and validation rows
-    with a category unseen in training are left out.
-    """
-    train = samples.filter(F.col(fold) == "train")
-    valid = samples.filter(F.col(fold) == "valid")
-    for c in categorical:
-        seen = train.select(F.col(c).cast("string").alias(c)).distinct()
-        valid = valid.join(F.broadcast(seen), valid[c].cast("string") == seen[c], "left_semi")
-    stages_in = [F.col(c).cast("string").alias(f"_s_{c}") for c in categorical]
-    tr = train.select(key, F.col(label).cast("double").alias("_y"), *stages_in)
-    va = valid.select(key, F.col(label).cast("double").alias("_y"), *stages_in)
-    encoded_tr, encoded_va = tr, va
-    vec_cols = []
-    for c in categorical:
-        idx = StringIndexer(inputCol=f"_s_{c}", outputCol=f"_i_{c}", stringOrderType="alphabetAsc",
-                            handleInvalid="error").fit(encoded_tr)
-        encoded_tr, encoded_va = idx.transform(encoded_tr), idx.transform(encoded_va)
-        ohe = OneHotEncoder(inputCol=f"_i_{c}", outputCol=f"_v_{c}", dropLast=True).fit(encoded_tr)
-        encoded_tr, encoded_va = ohe.transform(encoded_tr), ohe.transform(encoded_va)
-        vec_cols.append(f"_v_{c}")
-    assembler = VectorAssembler(inputCols=vec_cols, outputCol="_x")
-    glm = GeneralizedLinearRegression(family="poisson", link="log", featuresCol="_x", labelCol="_y",
-                                      maxIter=100, tol=1e-12, regParam=0.0, fitIntercept=True)
-    model = glm.fit(assembler.transform(encoded_tr))
-    scored = model.transform(assembler.transform(encoded_va))
-    return scored.select(key, F.col("prediction"))

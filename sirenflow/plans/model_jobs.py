@@ -1,5 +1,5 @@
 """Model jobs: train the demand network, score it, explain it, and compare it
-with the mean predictor and a Poisson GLM.
+with the mean predictor and a Poisson regression.
 
 A fitted network is kept in the shared work folder, keyed by the input table
 and the network settings, so scoring jobs reuse a trained model instead of
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenflow.operators import baselines
+from sirenflow.operators import baselines, poisson
 from sirenflow.operators.regressor import DemandNetwork, NetworkSpec, fit_network
 from sirenflow.session import checkpoint_root
 from sirenflow.sources import stages, tables
@@ -108,5 +108,7 @@ def mean_predictor_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def poisson_baseline_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Poisson GLM (type, station and month effects) fitted on the training fold."""
-    return baselines.poisson_baseline(tables.read_demand_samples(spark, folder))
+    """Poisson regression on type, station and month, fitted on the training fold and scored on the other."""
+    samples, categories = tables.read_demand_samples(spark, folder), ("type", "station_name", "month")
+    factors = poisson.fit_factors(samples.filter("fold = 'train'"), "ocurrences", categories)
+    return poisson.predicted_means(samples.filter("fold = 'valid'"), factors, "sample_id", categories)
