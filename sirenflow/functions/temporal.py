@@ -18,6 +18,8 @@ whole-stage code generation and never depends on the session time zone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,19 +46,24 @@ DASH_FORMAT = "yyyy-M-d'T'H:mm:ss [XXX][XX]"
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def parse_event_time(text: Column) -> Column:
+# Marker, strict parse pattern and full-match regex of the layouts of the call log.
+CALL_LAYOUTS = (("/", SLASH_FORMAT, SLASH_PATTERN), ("-", DASH_FORMAT, DASH_PATTERN))
+
+
+def parse_event_time(text: Column, layouts: Sequence[tuple[str, ...]] = CALL_LAYOUTS) -> Column:
     """The UTC instant (TIMESTAMP) a call-time text names, or NULL.
 
-    The first marker picks the layout; the text must match that layout in
-    full, and the strict parser rejects impossible dates such as 30 February
-    and out-of-range fields or offsets.
+    The first of ``layouts`` whose marker occurs in the text decides, with no fallback. The text must
+    match its pattern, and its regex where one is given; the strict parser rejects
+    impossible dates such as 30 February and out-of-range fields or offsets.
     """
-    slash = text.contains("/")
-    dash = ~slash & text.contains("-")
-    return (
-        F.when(slash & text.rlike(SLASH_PATTERN), F.try_to_timestamp(text, F.lit(SLASH_FORMAT)))
-        .when(dash & text.rlike(DASH_PATTERN), F.try_to_timestamp(text, F.lit(DASH_FORMAT)))
-    )
+    instant = F.lit(None).cast("timestamp")
+    for marker, pattern, *regex in reversed(layouts):
+        parsed = F.try_to_timestamp(text, F.lit(pattern))
+        if regex:
+            parsed = F.when(text.rlike(regex[0]), parsed)
+        instant = F.when(text.contains(marker), parsed).otherwise(instant)
+    return instant
 
 
 def utc_wall(instant: Column) -> Column:

@@ -12,6 +12,8 @@ the category filter reaches the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,18 @@ def parse_call_datetimes(raw: DataFrame, zone: str = temporal.DEFAULT_ZONE,
                          *[c.alias(name) for name, c in cal.items()])
 
 
+def datetimes_by_layout(rows: DataFrame, layouts: Sequence[tuple[str, ...]], zone: str = temporal.DEFAULT_ZONE,
+                        text_col: str = "text") -> DataFrame:
+    """Every date text with its instant and the seven calendar fields in ``zone``.
+
+    ``layouts`` are ordered pairs of a marker and a date pattern (see ``temporal.parse_event_time``). A text
+    without a marker, or that doesn't match, gives NULL in all eight new columns.
+    """
+    parsed = rows.select(text_col, temporal.parse_event_time(F.col(text_col), layouts).alias("event_time"))
+    cal = temporal.calendar_columns(temporal.to_zone(temporal.utc_wall(F.col("event_time")), zone))
+    return parsed.select(text_col, "event_time", *[c.alias(name) for name, c in cal.items()])
+
+
 def clean_calls(raw: DataFrame, zone: str = temporal.DEFAULT_ZONE,
                 extra_columns: tuple[str, ...] = (),
                 type_col: str = "type", lat_col: str = "latitude",

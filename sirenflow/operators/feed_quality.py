@@ -10,7 +10,7 @@ map-side combine has reduced it to one row per task.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,6 +134,11 @@ def fold_label(text: pd.Series) -> pd.Series:
 _fold_udf = F.pandas_udf(fold_label, T.StringType())
 
 
+def folded(text: Column) -> Column:
+    """The text without differences of case and white space. Spark has no full Unicode case folding."""
+    return _fold_udf(text)
+
+
 def type_label_variants(raw: DataFrame) -> DataFrame:
     """Raw type values that differ only in case or white space, grouped by folded form.
 
@@ -147,3 +152,26 @@ def type_label_variants(raw: DataFrame) -> DataFrame:
     multi = (folded.groupBy("folded").agg(F.count(F.lit(1)).alias("_variants"))
              .filter(F.col("_variants") >= 2).select("folded"))
     return folded.join(multi, "folded").select("folded", "variant", "rows")
+
+
+def datetime_layouts(raw: DataFrame, text_col: str = "datetime") -> DataFrame:
+    """The layouts of a date column, how many texts have each, and whether month or day comes first.
+
+    A layout is the text with each run of digits as 9 and each run of letters as A. Of the first three
+    numbers, the one with four digits in every text is the year; of the others, the one that exceeds 12 is the
+    day. ``date_order`` is 'month_day', 'day_month', 'unclear' if neither exceeds 12, 'neither' if both do, and
+    null without such a date.
+    """
+    layout = F.regexp_replace(F.regexp_replace(text_col, "[0-9]+", "9"), "[A-Za-z]+", "A")
+    runs = F.regexp_extract_all(F.col(text_col), F.lit("[0-9]+"), F.lit(0))
+    texts = raw.filter(F.col(text_col).isNotNull()).select(layout.alias("layout"), runs.alias("runs"))
+    stats = [F.count(F.lit(1)).alias("rows")]
+    for i in range(3):
+        run = F.get("runs", F.lit(i))
+        stats += [F.coalesce(F.min(F.length(run)) == 4, F.lit(False)) & (F.max(F.length(run)) == 4), F.max(run.try_cast("double"))]
+    found = texts.groupBy("layout").agg(*stats).toDF("layout", "rows", "y0", "m0", "y1", "m1", "y2", "m2")
+    years = sum((F.col(f"y{i}").cast("int") for i in range(3)), F.lit(0))
+    first = F.when(F.col("y0"), F.col("m1")).otherwise(F.col("m0")) > 12
+    second = F.when(F.col("y2"), F.col("m1")).otherwise(F.col("m2")) > 12
+    order = (F.when(first & second, "neither").when(first, "day_month").when(second, "month_day").otherwise("unclear"))
+    return found.select("layout", "rows", F.when((years == 1) & F.col("m2").isNotNull(), order).alias("date_order"))

@@ -197,3 +197,14 @@ def within_radius_pairs(points: DataFrame, sites: DataFrame, radius_km: float, *
     pairs = pts.join(reach, ["_cx", "_cy", "_cz"]).drop("_cx", "_cy", "_cz")
     pairs = pairs.withColumn(km_col, haversine_km(point_lat, point_lon, site_lat, site_lon))
     return pairs.filter(F.col(km_col) <= radius_km)
+
+
+def cells_and_neighbours(rows: DataFrame, lat: str, lon: str, radius_km: float) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their grid cell (_cx, _cy, _cz), and again under that cell and all around it.
+
+    Two rows at most ``radius_km`` apart meet in exactly one cell of the two.
+    """
+    h = km_to_chord(radius_km) * (1.0 + 1e-9) + CHORD_SLACK
+    own = _with_base_cell(rows, lat, lon, h, "_p").drop("_px", "_py", "_pz")
+    return (own.withColumnsRenamed({"_pbx": "_cx", "_pby": "_cy", "_pbz": "_cz"}),
+            site_reach(rows, lat, lon, h, 1).drop("_lvl", "_sx", "_sy", "_sz"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sirenflow.operators import cleaning, coverage, demand, feed_quality, features, matching, siting
+from sirenflow.operators import cleaning, coverage, demand, feed_quality, features, matching, relisting, siting
 from sirenflow.plans.jobs import COUNTS_SCHEMA
 from sirenflow.session import checkpoint_root
 from sirenflow.sources import stages, tables
@@ -303,6 +303,14 @@ def type_label_variants(spark: SparkSession, folder: str) -> DataFrame:
     return feed_quality.type_label_variants(tables.read_fire_calls(spark, folder))
 
 
+def datetime_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_quality.datetime_layouts(tables.read_fire_calls(spark, folder))
+
+
+def relisted_facilities(spark: SparkSession, folder: str) -> DataFrame:
+    return relisting.relisted_pairs(tables.read_city_features(spark, folder))
+
+
 # ---------------------------------------------------------------- model inputs
 
 def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:

@@ -451,9 +451,32 @@ FROM demand_samples d, m WHERE d.fold = 'valid' GROUP BY m.train_mean, m.n_train
 """
 
 # Query name -> reference SQL, for every batch job that has one.
+# Layouts of the call-time texts, with the order of month and day where the numbers show it.
+DATETIME_LAYOUTS_SQL = """
+WITH t AS (
+  SELECT regexp_replace(regexp_replace(datetime, '[0-9]+', '9', 'g'), '[A-Za-z]+', 'A', 'g') AS layout,
+         regexp_extract_all(datetime, '[0-9]+') AS n
+  FROM fire_calls WHERE datetime IS NOT NULL
+), s AS (
+  SELECT layout, count(*) AS rows, min(len(n)) AS numbers,
+         bool_and(strlen(n[1]) = 4) AS y1, bool_and(strlen(n[2]) = 4) AS y2, bool_and(strlen(n[3]) = 4) AS y3,
+         max(TRY_CAST(n[1] AS DOUBLE)) AS m1, max(TRY_CAST(n[2] AS DOUBLE)) AS m2, max(TRY_CAST(n[3] AS DOUBLE)) AS m3
+  FROM t GROUP BY layout
+), p AS (
+  SELECT layout, rows, numbers, y1::INT + y2::INT + y3::INT AS years,
+         CASE WHEN y1 THEN m2 ELSE m1 END > 12 AS a, CASE WHEN y3 THEN m2 ELSE m3 END > 12 AS b
+  FROM s
+)
+SELECT layout, rows,
+       CASE WHEN numbers < 3 OR years <> 1 THEN NULL WHEN a AND b THEN 'neither' WHEN a THEN 'day_month'
+            WHEN b THEN 'month_day' ELSE 'unclear' END AS date_order
+FROM p
+"""
+
 REFERENCE_SQL = {
     "clean_calls": CLEAN_CALLS_SQL,
     "parse_call_datetimes": PARSE_CALL_DATETIMES_SQL,
+    "datetime_layouts": DATETIME_LAYOUTS_SQL,
     "load_fire_stations": LOAD_FIRE_STATIONS_SQL,
     "match_calls_to_stations": MATCH_CALLS_TO_STATIONS_SQL,
     "min_distance_per_incident": MIN_DISTANCE_PER_INCIDENT_SQL,
