@@ -169,9 +169,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+TOLD = "doc_id long, held_out boolean, score double, predicted int, spans array<struct<start: int, stop: int>>"
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity scores of all documents of the folder, by a model trained on the labels outside the held-out fold."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    if docs.isEmpty():
+        return spark.createDataFrame([], TOLD)
     model = fit_on_sample(docs, labels.filter(~held_out(F.col("doc_id"))))
     return scored(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                                       (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
