@@ -223,14 +223,14 @@ def resume_after_stop(spark: SparkSession, folder: str, stage_dir: str | None =
 def incremental_match_upsert(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
     """Matches built from deliveries before a cutoff, then merged with the later ones.
 
-    Without a cutoff, the midpoint of the delivery times is used.
+    Without a cutoff, the midpoint of the delivery times is used. An empty call log gives no matches.
     """
     raw = tables.read_fire_calls(spark, folder)
     clean = cleaning.clean_calls(raw, extra_columns=("feed_time",))
     stations = cleaning.load_fire_stations(tables.read_city_features(spark, folder))
     if cutoff is None:
         span = raw.agg(F.min("feed_time").alias("lo"), F.max("feed_time").alias("hi")).first()
-        cutoff = span["lo"] + (span["hi"] - span["lo"]) / 2
+        cutoff = "1970-01-01" if span["lo"] is None else span["lo"] + (span["hi"] - span["lo"]) / 2
     table_dir = work_folder(spark, "upsert")
     upsert.apply_batch(spark, table_dir, clean.filter(F.col("feed_time") < F.lit(cutoff)), stations)
     final = upsert.apply_batch(spark, table_dir, clean.filter(F.col("feed_time") >= F.lit(cutoff)), stations)
