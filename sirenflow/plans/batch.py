@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sirenflow.operators import cleaning, coverage, demand, feed_quality, features, matching, relisting, siting
+from sirenflow.operators import (
+    cleaning, clusters, coverage, demand, feed_quality, features, level_shifts, matching, relisting, siting)
 from sirenflow.plans.jobs import COUNTS_SCHEMA
 from sirenflow.session import checkpoint_root
 from sirenflow.sources import stages, tables
@@ -210,6 +211,14 @@ def approx_monthly_distinct_incidents(spark: SparkSession, folder: str) -> DataF
     return demand.approx_monthly_distinct_incidents(clean_calls(spark, folder))
 
 
+def demand_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return level_shifts.level_shifts(zero_filled_monthly_counts(spark, folder))
+
+
+def call_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.call_clusters(clean_calls(spark, folder))
+
+
 # ---------------------------------------------------------------- coverage
 
 def k_nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
