@@ -43,7 +43,8 @@ def repeated_incident_numbers(raw: DataFrame) -> DataFrame:
     return per.filter(F.col("versions") >= 2)
 
 
-def _row_struct(newest_first: bool):
+def delivery_order(newest_first: bool):
+    """A raw row as a struct whose least value is the newest (or oldest) delivery."""
     order_key = -F.unix_micros("feed_time") if newest_first else F.unix_micros("feed_time")
     return F.struct(
         order_key.alias("_t"), "address", "type", "datetime", "latitude", "longitude",
@@ -58,7 +59,7 @@ def pick_row_per_incident(raw: DataFrame, newest: bool) -> DataFrame:
     struct, so it aggregates partially before the shuffle.
     """
     best = (raw.filter(F.col("incident_number").isNotNull())
-            .groupBy("incident_number").agg(F.min(_row_struct(newest)).alias("_r")))
+            .groupBy("incident_number").agg(F.min(delivery_order(newest)).alias("_r")))
     return best.select("incident_number", "_r.address", "_r.type", "_r.datetime", "_r.latitude",
                        "_r.longitude", "_r.report_location", "_r.feed_time")
 

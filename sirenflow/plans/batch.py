@@ -243,6 +243,11 @@ def station_nearest_neighbour(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.station_nearest_neighbour(load_fire_stations(spark, folder))
 
 
+def station_closure_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """For each station, who would take over its calls if it closed."""
+    return coverage.closure_impact(matched_pairs(spark, folder), load_fire_stations(spark, folder))
+
+
 def station_pair_distances(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.station_pair_distances(load_fire_stations(spark, folder))
 

@@ -346,6 +346,28 @@ SELECT a.Feature_ID AS feature_id_a, b.Feature_ID AS feature_id_b, {_SS_KM} AS k
 FROM ({LOAD_FIRE_STATIONS_SQL}) a JOIN ({LOAD_FIRE_STATIONS_SQL}) b ON a.Feature_ID < b.Feature_ID
 """
 
+STATION_CLOSURE_IMPACT_SQL = f"""
+WITH served AS (SELECT Incident_Latitude, Incident_Longitude, Feature_ID AS closed_id, Station_Name AS closed_name,
+    km AS km_now, row_number() OVER () AS pair FROM ({MATCHED_PAIRS_SQL}) m),
+others AS (SELECT c.*, s.Feature_ID AS taker_id, s.Station_Name AS taker_name, {_KM} AS km_after
+  FROM served c JOIN ({LOAD_FIRE_STATIONS_SQL}) s ON s.Feature_ID != c.closed_id),
+taken AS (SELECT * FROM others QUALIFY km_after = min(km_after) OVER (PARTITION BY pair))
+SELECT closed_id, closed_name, taker_id, taker_name, count(*) AS calls, avg(km_now) AS km_now, avg(km_after) AS km_after,
+  count(*) FILTER (km_now <= 5 AND km_after > 5) AS newly_far
+FROM taken GROUP BY closed_id, closed_name, taker_id, taker_name
+"""
+
+# Monthly counts as if the feed held only the newest clean delivery of each incident.
+CORRECTED_MONTHLY_COUNTS_SQL = f"""
+WITH valid_calls AS (
+  SELECT * EXCLUDE (ts) FROM ({PARSED_CALLS_SQL}) p
+  WHERE type IS NOT NULL AND incident_number IS NOT NULL AND latitude IS NOT NULL AND NOT isnan(latitude)
+    AND longitude IS NOT NULL AND NOT isnan(longitude) AND ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY incident_number ORDER BY feed_time DESC, address NULLS FIRST, type, datetime,
+    latitude, longitude, report_location NULLS FIRST) = 1)
+{MONTHLY_CALL_COUNTS_SQL.replace("FROM fire_calls", "FROM valid_calls")}
+"""
+
 DATETIME_FORMAT_REPORT_SQL = f"""
 SELECT CASE WHEN datetime IS NULL THEN 'null' WHEN ts IS NOT NULL AND strpos(datetime, '/') > 0 THEN 'slash'
   WHEN ts IS NOT NULL THEN 'dash' ELSE 'unreadable' END AS class, count(*) AS rows
@@ -513,6 +535,7 @@ REFERENCE_SQL = {
     "calls_within_radius_per_station": CALLS_WITHIN_RADIUS_PER_STATION_SQL,
     "station_nearest_neighbour": STATION_NEAREST_NEIGHBOUR_SQL,
     "station_pair_distances": STATION_PAIR_DISTANCES_SQL,
+    "station_closure_impact": STATION_CLOSURE_IMPACT_SQL,
     "datetime_format_report": DATETIME_FORMAT_REPORT_SQL,
     "call_quality_quarantine": CALL_QUALITY_QUARANTINE_SQL,
     "station_quality_report": STATION_QUALITY_REPORT_SQL,

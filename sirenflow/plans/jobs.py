@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from sirenflow.operators import baselines, cleaning, demand, features, matching, upsert
 from sirenflow.operators.regressor import DemandNetwork, NetworkSpec, fit_network
 from sirenflow.session import work_folder
-from sirenflow.sources import feed_csv, stages, tables
+from sirenflow.sources import feed_csv, stages, tables, typed_csv
 
 MATCHES_SCHEMA = T.StructType([
     T.StructField("IncidentNumber", T.StringType()),
@@ -100,9 +100,16 @@ def read_call_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_facility_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A facility file with headers such as ``Common Name``, under the column names of the facility table."""
-    named = cleaning.normalize_names(spark.read.csv(path, header=True, multiLine=True, escape='"'))
-    return named.select(*[F.col(f.name).cast(f.dataType) for f in tables.CITY_FEATURES_SCHEMA])
+    """A facility file with headers such as ``Common Name``, under the column names of the facility table.
+
+    Further columns stay, in the file's order, with the types of their values.
+    """
+    fields = cleaning.normalize_names(typed_csv.read_fields(spark, path))
+    declared = {f.name: f.dataType.simpleString() for f in tables.CITY_FEATURES_SCHEMA}
+    fields = fields.toDF(*[c.lower() if c.lower() in declared else c for c in fields.columns])
+    further = [c for c in fields.columns if c not in declared]
+    found = typed_csv.column_types(fields.select(*[f"`{c}`" for c in further])).collect() if further else []
+    return typed_csv.cast_fields(fields, declared | {c.name: c.type for c in found})
 
 
 def demand_from_csv(spark: SparkSession, calls_path: str, facilities_path: str, stage_dir: str, force: bool = False,

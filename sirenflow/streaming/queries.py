@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sirenflow.operators import cleaning
 from sirenflow.session import work_folder
 from sirenflow.sources import tables
-from sirenflow.streaming import jobs
+from sirenflow.streaming import corrections, jobs
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +41,12 @@ def streaming_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_counts(spark, base + "/counts", jobs.MONTHLY_COUNTS_SCHEMA)
 
 
+def streaming_corrected_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    base = work_folder(spark, "stream-corrected")
+    corrections.run_corrected_counts(_feed(spark, folder), _stations(spark, folder), base + "/tables", base + "/checkpoint")
+    return corrections.read_corrected_counts(spark, base + "/tables")
+
+
 def streaming_hourly_station_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = work_folder(spark, "stream-hourly")
     jobs.run_hourly_station_counts(_feed(spark, folder), _stations(spark, folder), base + "/counts",
