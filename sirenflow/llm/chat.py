@@ -1,9 +1,9 @@
 """Chat records of mixed layouts as one training format.
 
 Each record is a variant value. Declarative layouts say where roles and texts lie.
-The first layout whose fields the record has gives its canonical turns; other
-fields of the record are ignored. The
-template marks turns and escapes control strings inside them, so every text can
+A record's schema fingerprint, the hash of those of its nested field paths that any
+layout knows, selects the layout that gives its canonical turns. Other fields don't
+enter the fingerprint, so they do no harm. The template marks turns and escapes control strings inside them, so every text can
 be read back exactly.
 
 A null text is empty and a null role has an empty name. Turns with a null
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,17 +56,47 @@ def _has(record: Column, field: str) -> Column:
     return F.try_variant_get(record, f"$.{field}", "variant").isNotNull()
 
 
-def fits(record: Column, layout: Layout) -> Column:
-    """Whether the record has the fields that the layout needs. An empty list of messages fits."""
+def needed_paths(layout: Layout) -> tuple[str, ...]:
+    """The nested field paths of a layout, such as ``prompt`` or ``messages[].role``."""
     if layout.fields:
-        return reduce(and_, [_has(record, field) for _, field in layout.fields])
-    place, role, body = layout.messages
-    if not place:
-        return _has(record, role) & _has(record, body)
-    listed = F.try_variant_get(record, f"$.{place}", "array<variant>")
-    return F.coalesce((F.size(listed) == 0) | (
-        F.forall(listed, lambda m: _has(m, role) | _has(m, body))
-        & F.exists(listed, lambda m: _has(m, role)) & F.exists(listed, lambda m: _has(m, body))), F.lit(False))
+        return tuple(field for _, field in layout.fields)
+    place, *fields = layout.messages
+    return tuple(f"{place}[].{field}" if place else field for field in fields)
+
+
+def known_paths(layouts: tuple[Layout, ...]) -> list[str]:
+    return sorted({path for layout in layouts for path in needed_paths(layout)})
+
+
+def schema_fingerprint(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
+    """A hash of the known paths that the record has.
+
+    An empty list has all paths below it. A list with an item that has none of them has no path.
+    """
+    paths = known_paths(layouts)
+
+    def present(path: str) -> Column:
+        place, nested, field = path.partition("[].")
+        if not nested:
+            return _has(record, path)
+        listed = F.try_variant_get(record, f"$.{place}", "array<variant>")
+        beside = [p.removeprefix(f"{place}[].") for p in paths if p.startswith(f"{place}[].")]
+        return (F.size(listed) == 0) | (F.exists(listed, lambda m: _has(m, field))
+                                        & F.forall(listed, lambda m: reduce(or_, [_has(m, f) for f in beside])))
+
+    return F.xxhash64(F.array_compact(F.array(*[F.when(present(path), path) for path in paths])))
+
+
+def layouts_by_fingerprint(spark: SparkSession, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
+    """Columns fingerprint and layout: for each set of known paths, the first layout that needs no others.
+
+    The table has at most two to the power of the number of known paths rows.
+    """
+    paths = known_paths(layouts)
+    held = F.array_compact(F.array(*[F.when(F.col("id").bitwiseAND(1 << i) != 0, path) for i, path in enumerate(paths)]))
+    masks = [sum(1 << paths.index(path) for path in needed_paths(layout)) for layout in layouts]
+    first = F.coalesce(*[F.when(F.col("id").bitwiseAND(mask) == mask, n) for n, mask in enumerate(masks)])
+    return spark.range(1 << len(paths)).select(F.xxhash64(held).alias("fingerprint"), first.alias("layout")).filter("layout is not null")
 
 
 def _turns(record: Column, layout: Layout) -> Column:
@@ -84,11 +114,9 @@ def _turns(record: Column, layout: Layout) -> Column:
                                                   F.coalesce(m[body], F.lit("")).alias("text")))
 
 
-def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """The record's turns as (role, text), by the first layout that fits; null if none does."""
-    chosen = F.lit(None)
-    for layout in reversed(layouts):
-        chosen = F.when(fits(record, layout), _turns(record, layout)).otherwise(chosen)
+def canonical_turns(record: Column, layout: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
+    """The record's turns as (role, text), read by the layout of that number; null if it is null."""
+    chosen = F.coalesce(*[F.when(layout == n, _turns(record, own)) for n, own in enumerate(layouts)])
     names = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
     return F.transform(chosen, lambda t: F.struct(
         F.coalesce(F.try_element_at(names, t["role"]), t["role"]).alias("role"), t["text"].alias("text")))
@@ -136,7 +164,10 @@ def format_conversations(rows: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS)
     A record may hold one turn or several. Gives ``pieces``, the joined ``formatted``, and in
     ``unknown`` the records (turn, record as JSON) that fit no layout and so are missing in the text.
     """
-    read = rows.select("conv_id", "turn", "record", canonical_turns(F.col("record"), layouts).alias("read"))
+    marked = rows.select("conv_id", "turn", "record", schema_fingerprint(F.col("record"), layouts).alias("fingerprint"))
+    known = F.broadcast(layouts_by_fingerprint(rows.sparkSession, layouts))
+    read = marked.join(known, "fingerprint", "left").select(
+        "conv_id", "turn", "record", canonical_turns(F.col("record"), F.col("layout"), layouts).alias("read"))
     turns = read.select(
         "conv_id", "turn", F.when(F.col("read").isNull(), F.named_struct(
             F.lit("turn"), F.col("turn"), F.lit("record"), F.to_json("record"))).alias("unknown"),

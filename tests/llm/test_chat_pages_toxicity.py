@@ -43,6 +43,17 @@ def test_other_fields_are_ignored_and_unknown_records_returned(spark):
         [], [], [], [records[3]], [records[4]], [], [None]]
 
 
+def test_records_of_one_schema_share_a_fingerprint_that_names_one_layout(spark):
+    # Made-up records: other fields and values don't matter, another known field does.
+    records = [{"prompt": "a", "response": "b"}, {"response": "c", "x": {"y": 1}, "prompt": ""}, {"prompt": "a", "completion": "b"}]
+    rows = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "i int, j string")
+    prints = [r[0] for r in rows.select("i", F.parse_json("j").alias("r")).orderBy("i").select(chat.schema_fingerprint(F.col("r"))).collect()]
+    assert prints[0] == prints[1] != prints[2]
+    known = [tuple(r) for r in chat.layouts_by_fingerprint(spark).collect()]
+    assert len(dict(known)) == len(known)
+    assert [chat.LAYOUTS[dict(known)[p]].fields[1][1] for p in prints] == ["response", "response", "completion"]
+
+
 def test_turn_rows_with_nulls(spark):
     rows = spark.createDataFrame([(1, None, None, "a"), (1, 0, "assistant", None), (1, 1, "us\ner", "b\n")],
                                  "conv_id long, turn long, role string, text string")
