@@ -100,7 +100,7 @@ def links(prints: DataFrame, max_distance: int) -> DataFrame:
         yield starred(held_v, held_f)
 
     def starred(v: np.ndarray, f: np.ndarray) -> pa.RecordBatch:
-        """Link the members of each run of equal variants to its least member with at most one flip."""
+        """Link the members of each run of equal variants to its least member that is near enough to all of them."""
         same = v[1:] == v[:-1]
         shared = np.zeros(len(v), bool)
         shared[1:] |= same
@@ -110,7 +110,7 @@ def links(prints: DataFrame, max_distance: int) -> DataFrame:
         if len(v):
             own = v ^ f
             starts = np.flatnonzero(np.concatenate([[True], v[1:] != v[:-1]]))
-            is_near = np.bitwise_count(f) <= 1
+            is_near = np.bitwise_count(f) <= min(1, max_distance - 1)
             near, sizes = np.where(is_near, own, np.uint64(2**64 - 1)), np.diff(np.append(starts, len(v)))
             hub = np.repeat(np.minimum.reduceat(near, starts), sizes)
             has_hub = np.repeat(np.logical_or.reduceat(is_near, starts), sizes)
@@ -138,7 +138,8 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
     """The rows of ``docs`` with the least doc_id of their group; rows without doc_id stay."""
     found = near_duplicates(docs.filter("doc_id is not null"), shingle_words, max_distance)
     dropped = found.filter("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(stored(dropped, "simhash-dropped"), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    dropped = stored(dropped, "simhash-dropped")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def as_hex(value: Column) -> Column:
