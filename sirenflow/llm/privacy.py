@@ -2,12 +2,12 @@
 
 Fixed patterns find protected entities: e-mail addresses, IP addresses, card
 numbers and phone numbers. All words of their documents are then weighed by
-co-occurrence over the whole corpus. The pointwise mutual information of a term
-and an entity, as a share of the entity's own information, says how much of it
-the term reveals: near 1, the term occurs nowhere else. The estimate is shrunk
-towards the entity's share of all documents, so few documents say less than many.
-Terms above the lower threshold are generalised, those above the higher one
-removed, wherever they stand in the entity's documents. Equal texts count once.
+co-occurrence over the whole corpus. How likely is an entity where a term occurs?
+A lower confidence bound of that share says how many bits a reader of the term
+still lacks to know the entity. Terms that leave few bits are generalised, those
+that leave hardly any are removed, wherever they stand in the entity's documents.
+Thin evidence masks nothing, however large the corpus is: a word seen once beside
+an address stays. Equal texts count once.
 
 A null text is empty. Repeated rows get the same spans. Texts are searched
 whole, in time that grows with their length. An empty table gives an empty
@@ -16,7 +16,6 @@ result.
 
 from __future__ import annotations
 
-import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -47,11 +46,23 @@ BITS = 2**23  # size of the filter of candidate terms: one megabyte at any corpu
 
 @dataclass(frozen=True)
 class Disclosure:
-    """``prior_weight``: documents that the entity's share of the corpus counts as, beside those that hold a term."""
+    """When a term says too much about an entity.
 
-    prior_weight: float = 1.0
-    generalise_at: float = 0.9
-    remove_at: float = 0.98
+    ``generalise_within`` and ``remove_within`` are the bits that a reader of the term still lacks,
+    ``least_gain`` the bits that the term must add to knowing the corpus alone, and ``sureness`` the
+    standard errors by which the estimate is lowered.
+    """
+
+    generalise_within: float = 1.0
+    remove_within: float = 0.15
+    least_gain: float = 1.0
+    sureness: float = 1.645
+
+    @property
+    def least_mentions(self) -> float:
+        """No term can reveal an entity that is in fewer texts, even if it always occurs with it."""
+        share = 2 ** -self.generalise_within
+        return self.sureness ** 2 * share / (1 - share) * (1 - 1e-9)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -166,44 +177,49 @@ def _holding(docs: DataFrame, terms: DataFrame, copies: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(F.round(F.sum("n")).alias("holding")).join(terms, "term", "left_semi")
 
 
+def surely_with(together: Column, holding: Column, sureness: float) -> Column:
+    """Lower bound (Wilson's) of the share of texts with a term that also have the entity."""
+    share, z2 = F.least(F.lit(1.0), together / holding), sureness ** 2
+    spread = F.sqrt(share * (1 - share) / holding + z2 / (4 * holding * holding))
+    return (share + z2 / (2 * holding) - sureness * spread) / (1 + z2 / holding)
+
+
 def revealing_terms(docs: DataFrame, scanned: DataFrame, rules: Disclosure) -> DataFrame:
-    """Per text with entities: its terms above the threshold, with the largest share of an entity's information revealed."""
+    """Per text with entities: its terms that reveal one, with the fewest bits (``lacking``) that they leave."""
     entities = scanned.select("text_key", F.explode("entities").alias("entity")).distinct()
-    mentions = stored(entities.groupBy("entity").agg(F.count(F.lit(1)).alias("mentions")), "entity-mentions")
+    mentions = stored(entities.groupBy("entity").agg(F.count(F.lit(1)).alias("mentions"))
+                      .filter(F.col("mentions") >= rules.least_mentions), "entity-mentions")
     most = mentions.agg(F.max("mentions")).first()[0]
     if most is None:
-        return scanned.select("text_key", F.lit("").alias("term"), F.lit(0.0).alias("revealed")).limit(0)
+        return scanned.select("text_key", F.lit("").alias("term"), F.lit(0.0).alias("lacking")).limit(0)
     texts = scanned.groupBy("text_key").agg(F.count(F.lit(1)).alias("n"))
     total = texts.count()
     copies = stored(texts.filter("n > 1"), "equal-texts")
-    terms = scanned.select("text_key", F.explode("terms.term").alias("term")).distinct()
-    weight, spare = rules.prior_weight, 1 - rules.generalise_at
-
-    def most_holding(mentions: Column) -> Column:
-        """A term in more texts than this is below the threshold, even if all texts with the entity hold it."""
-        return mentions * (1 + weight / total) * F.pow(total / mentions, F.lit(spare)) * (1 + 1e-9) - weight
+    named = stored(entities.join(mentions, "entity"), "known-entities")
+    terms = (scanned.join(named.select("text_key").distinct(), "text_key", "left_semi")
+             .select("text_key", F.explode("terms.term").alias("term")).distinct())
+    # A term in more texts than this leaves too many bits, even if all texts with the entity hold it.
+    spread = 2 ** rules.generalise_within * (1 + 1e-9)
 
     # Common words go before they meet the entities, so the pairs stay few.
-    rare = stored(_holding(docs, terms.select("term").distinct(), copies)
-                  .filter(F.col("holding") <= most_holding(F.lit(most))), "rare-terms")
+    rare = stored(_holding(docs, terms.select("term").distinct(), copies).filter(F.col("holding") <= spread * most), "rare-terms")
     held = stored(terms.join(rare, "term"), "held-terms")
-    named = entities.join(mentions, "entity")
-    pairs = held.join(named, "text_key").filter(F.col("holding") <= most_holding(F.col("mentions")))
-    # log(P(entity | term) / P(entity)) / -log(P(entity)); an entity in every document has no information.
-    information = F.log(total / F.col("mentions"))
-    given_term = F.log(F.least(F.lit(1.0), (F.col("together") + weight * F.col("mentions") / total) / (F.col("holding") + weight)))
+    pairs = held.join(named, "text_key").filter(F.col("holding") <= spread * F.col("mentions"))
+    lacking = -F.log2(surely_with(F.col("together"), F.col("holding"), rules.sureness))
     revealed = stored(
         pairs.groupBy("entity", "term", "mentions", "holding").agg(F.count(F.lit(1)).alias("together"))
-        .withColumn("revealed", F.when(information > 0, (given_term + information) / information))
-        .filter(F.col("revealed") >= rules.generalise_at).select("entity", "term", "revealed"), "revealing-terms")
+        .withColumn("lacking", lacking)
+        .filter((F.col("lacking") <= rules.generalise_within)
+                & (F.log2(total / F.col("mentions")) - F.col("lacking") >= rules.least_gain))
+        .select("entity", "term", "lacking"), "revealing-terms")
     return (pairs.select("text_key", "entity", "term").join(revealed, ["entity", "term"])
-            .groupBy("text_key", "term").agg(F.max("revealed").alias("revealed")))
+            .groupBy("text_key", "term").agg(F.min("lacking").alias("lacking")))
 
 
 def private_spans(docs: DataFrame, rules: Disclosure = Disclosure()) -> DataFrame:
     """Per document: doc_id, text_key and all ``spans`` (start, kind, stop) to be masked, in order."""
     scanned = stored(scan(docs), "private-spans")
-    kind = F.when(F.col("revealed") >= rules.remove_at, KINDS.index("revealing")).otherwise(KINDS.index("term"))
+    kind = F.when(F.col("lacking") <= rules.remove_within, KINDS.index("revealing")).otherwise(KINDS.index("term"))
     kinds = stored(revealing_terms(docs, scanned, rules).groupBy("text_key").agg(
         F.map_from_entries(F.collect_list(F.struct("term", kind.alias("kind")))).alias("kinds")), "revealing-by-text")
     found = F.filter("terms", lambda t: F.map_contains_key("kinds", t["term"]))

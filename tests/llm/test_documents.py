@@ -98,11 +98,17 @@ def test_simhash_groups_equal_brute_force(spark, docs, rows, no_docs):
     assert simhash.one_per_group(docs).columns == docs.columns
 
 
-def test_simhash_links_join_all_within_distance(spark):
+def test_simhash_leaves_columns_with_the_names_it_uses(spark):
+    twice = spark.createDataFrame([(1, "a b c d", 7), (2, "a b c d", 8)], "doc_id long, text string, dropped_id int")
+    assert [tuple(r) for r in simhash.one_per_group(twice).collect()] == [(1, "a b c d", 7)]
+
+
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_simhash_links_join_all_within_distance(spark, distance):
     rng = np.random.default_rng(3)
     seeds = rng.integers(-2**63, 2**63, 40)
     values = sorted({int(np.int64(np.uint64(s % 2**64) ^ np.uint64(sum(1 << int(b) for b in rng.choice(64, k, replace=False)))))
-                     for s in map(int, seeds) for k in (0, 1, 2, 3, 3, 4, 5)} | {0, -1, 7})
+                     for s in map(int, seeds) for k in (0, 1, 2, 3, 3, 4, 5)} | {0, -1, 3, 4, 6, 7})
     parent = {v: v for v in values}
 
     def top(v: int) -> int:
@@ -112,9 +118,9 @@ def test_simhash_links_join_all_within_distance(spark):
 
     for a in values:
         for b in values:
-            if (a ^ b) % 2**64 and ((a ^ b) % 2**64).bit_count() <= 3:
+            if (a ^ b) % 2**64 and ((a ^ b) % 2**64).bit_count() <= distance:
                 parent[max(top(a), top(b))] = min(top(a), top(b))
-    links = simhash.links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 3)
+    links = simhash.links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), distance)
     got = {r.node: r.root for r in component_roots(links).collect()}
     assert {v: got.get(v, v) for v in values} == {v: top(v) for v in values}
 
@@ -134,17 +140,20 @@ def test_entities_are_found_and_masked(spark, no_docs):
     assert privacy.sanitised(no_docs).count() == 0
 
 
-def test_revealing_terms_are_masked_anywhere_in_the_documents_of_an_entity(spark):
-    # Made-up addresses. "Quillon" stands far from the address and again at the end; copies of a text count once.
+@pytest.mark.parametrize("others", [1_000, 100_000])
+def test_only_terms_with_much_evidence_are_masked_at_any_corpus_size(spark, others):
+    # Made-up addresses. "Quillon" stands far from one in eight texts, at both ends. "Zephyr" is in one text only,
+    # which has 50 copies. "Marlow" is in as many texts with the address as without it.
     far = " river" * 100
-    rows = [(1, f"Quillon says{far} ann@corp.example{far} by quillon"), (2, f"says river bob@corp.example{far} flows")]
-    rows += [(100 + i, f"river says it flows by{' number' * (i % 50)}") for i in range(3000)]
-    rows += [(5000 + i, f"river number{i} of {'abcdefghij'[i % 10] * 4}{'abcdefghij'[i // 10 % 10] * 4}"
-              f"{'abcdefghij'[i // 100 % 10] * 4}{'abcdefghij'[i // 1000] * 4}") for i in range(3000)]
-    rows += [(9000 + i, rows[0][1]) for i in range(50)]
-    clean = {r.doc_id: r.text for r in privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert clean[1] == f"[TERM] says{far} [EMAIL]{far} by [TERM]" == clean[9049]
-    assert clean[2] == f"says river [EMAIL]{far} flows" and all(clean[i] == t for i, t in rows[2:-50])
+    rows = [(i, f"Quillon says {'abcdefgh'[i] * 4}{far} ann@corp.example{far} by quillon{' marlow' * (i < 4)}") for i in range(8)]
+    rows += [(10 + i, f"Zephyr says river bob@corp.example{far} flows") for i in range(50)]
+    rows += [(100 + i, f"river marlow flows {'abcdefgh'[i] * 5}") for i in range(8)]
+    made = spark.range(others).selectExpr("id + 1000 as doc_id", "concat('river says it flows by ', translate(id, '0123456789', 'abcdefghij'), 'xyz') as text")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").unionByName(made)
+    clean = {r.doc_id: r.text for r in privacy.sanitised(docs).filter("doc_id < 1100").collect()}
+    assert all(clean[i] == f"[TERM] says {'abcdefgh'[i] * 4}{far} [EMAIL]{far} by [TERM]{' marlow' * (i < 4)}" for i in range(8))
+    assert all(clean[10 + i] == f"Zephyr says river [EMAIL]{far} flows" for i in range(50))
+    assert all(clean[i] == text for i, text in rows[58:]) and "[" not in clean[1050]
 
 
 def test_packing_places_every_id_once(docs, rows, no_docs):
