@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sirenflow.operators import (
-    cleaning, clusters, coverage, demand, feed_quality, features, level_shifts, matching, relisting, siting)
+    cleaning, clusters, coverage, demand, dispatch, feed_quality, features, level_shifts, matching, relisting, siting)
 from sirenflow.plans.jobs import COUNTS_SCHEMA
 from sirenflow.session import checkpoint_root
 from sirenflow.sources import stages, tables
@@ -248,6 +248,13 @@ def station_closure_impact(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.closure_impact(matched_pairs(spark, folder), load_fire_stations(spark, folder))
 
 
+def dispatch_with_busy_stations(spark: SparkSession, folder: str, busy_minutes: int = 60) -> DataFrame:
+    """Which crew serves each incident if the nearest one may still be busy with an earlier one."""
+    raw = tables.read_fire_calls(spark, folder)
+    calls = cleaning.clean_calls(raw.withColumn("row", F.struct(*raw.columns)), extra_columns=("row", "feed_time", "event_time"))
+    return dispatch.dispatch(dispatch.latest_incidents(calls), load_fire_stations(spark, folder), busy_minutes)
+
+
 def station_pair_distances(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.station_pair_distances(load_fire_stations(spark, folder))
 
