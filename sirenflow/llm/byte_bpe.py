@@ -9,7 +9,8 @@ state of the open piece. Composing functions is associative, and any four in a
 row compose to a constant, because no more than three code points decide whether
 an apostrophe opens a contraction. So four array look-ups give the state after
 every code point at once, and a table of states and symbols gives the piece
-boundaries. Each piece's ids are kept for reuse, since pieces recur.
+boundaries. Each piece's ids are kept for reuse, since pieces recur. Every id comes with
+the offset of its piece, so that a range of a text can be decoded without the rest.
 
 A null text is empty and has no ids. Repeated rows are encoded like others. An
 empty table gives an empty result.
@@ -118,31 +119,43 @@ class BytePairEncoder:
         self.merge = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        starts = piece_starts(text).tolist()
-        pieces = [text[start:stop] for start, stop in zip(starts, starts[1:] + [len(text)])]
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, and for each the offset, in code points, at which its piece begins."""
+        starts = piece_starts(text)
+        bounds = starts.tolist() + [len(text)]
+        pieces = [text[start:stop] for start, stop in zip(bounds, bounds[1:])]
         known = self.known
         if len(known) > MAX_CACHED_PIECES:
             known.clear()
         for piece in set(pieces).difference(known):
             known[piece] = np.array(self.merge(piece), np.int32).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32)
+        found = [known[piece] for piece in pieces]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), np.int32), np.repeat(starts.astype(np.int32), sizes)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
+    def decode_range(self, ids: np.ndarray, offsets: np.ndarray, start: int, stop: int) -> str:
+        """The code points from ``start`` to before ``stop``; only the pieces that hold them are decoded."""
+        if start >= stop or not len(ids):
+            return ""
+        begins = int(offsets[np.searchsorted(offsets, start, "right") - 1])
+        first, last = np.searchsorted(offsets, [begins, stop])
+        return self.decode(ids[first:last]).decode()[start - begins:stop - begins]
+
 
 def encoded(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Columns doc_id and ids (array of int), one row per document."""
+    """Columns doc_id, ids and offsets, one row per document; ``offsets`` says where the piece of each id begins."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BytePairEncoder(ranks_file)
         for batch in batches:
-            ids = [encoder.encode(t.as_py() or "") for t in batch.column("text")]
-            ends = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
+            ids, offsets = zip(*(encoder.encode(t.as_py() or "") for t in batch.column("text")))
+            ends = pa.array(np.cumsum([0] + [len(i) for i in ids]).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(part))) for part in (ids, offsets)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], names=["doc_id", "ids", "offsets"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, offsets array<int>")
 
 
 def decoded(rows: DataFrame, ranks_file: str) -> DataFrame:
@@ -157,6 +170,18 @@ def decoded(rows: DataFrame, ranks_file: str) -> DataFrame:
     return rows.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, bytes binary")
 
 
+def decoded_range(rows: DataFrame, ranks_file: str, start: int, stop: int) -> DataFrame:
+    """Columns doc_id and ``text``: the code points of each document from ``start`` to before ``stop``, from ids and offsets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = BytePairEncoder(ranks_file)
+        for batch in batches:
+            texts = [encoder.decode_range(ids.values.to_numpy(), offsets.values.to_numpy(), start, stop) if ids.is_valid else None
+                     for ids, offsets in zip(batch.column("ids"), batch.column("offsets"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+    return rows.select("doc_id", "ids", "offsets").mapInArrow(run, "doc_id long, text string")
+
+
 def round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document of the folder; digests of the ids and of the decoded bytes."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

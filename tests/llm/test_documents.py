@@ -85,6 +85,17 @@ def test_deduplicated_keeps_columns_and_one_of_repeated_rows(docs, rows, no_docs
     assert exact_dedup.deduplicated(no_docs).count() == 0
 
 
+def test_later_deliveries_meet_what_earlier_ones_left(spark, tmp_path):
+    def deliver(*texts: tuple[int, str]) -> dict:
+        docs = spark.createDataFrame(texts, "doc_id long, text string")
+        return {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.verdicts(docs, state=str(tmp_path)).collect()}
+
+    assert deliver((5, "a b"), (6, "a  b"), (7, "c")) == {5: (5, 2, True), 6: (5, 2, False), 7: (7, 1, True)}
+    # A smaller id that comes later doesn't replace the document that stayed, nor does the same row sent again.
+    assert deliver((1, "a b"), (7, "c"), (8, "d")) == {1: (5, 3, False), 7: (7, 2, False), 8: (8, 1, True)}
+    assert deliver((9, "d"), (10, "e")) == {9: (8, 2, False), 10: (10, 1, True)}
+
+
 def test_simhash_groups_equal_brute_force(spark, docs, rows, no_docs):
     def brute(text: str | None) -> int:
         words = words_of("".join(c.lower() if c.isascii() else c for c in text or ""))
@@ -183,6 +194,9 @@ def test_byte_pairs_round_trip_and_pieces_equal_the_pattern(docs, rows, no_docs)
     ranks = os.path.join(VOCABULARIES, "byte_bpe_50k.tiktoken")
     out = byte_bpe.decoded(byte_bpe.encoded(docs, ranks), ranks).collect()
     assert {r.doc_id: bytes(r.bytes).decode() for r in out} == {r[0]: r[1] or "" for r in rows}
+    for start, stop in ((0, 7), (5, 40), (300, 10**6), (3, 3)):
+        parts = byte_bpe.decoded_range(byte_bpe.encoded(docs, ranks), ranks, start, stop).collect()
+        assert {r.doc_id: r.text for r in parts} == {r[0]: (r[1] or "")[start:stop] for r in rows}
     assert byte_bpe.encoded(no_docs, ranks).count() == 0
 
 
