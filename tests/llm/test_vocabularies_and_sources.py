@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import string
 from collections import Counter, defaultdict
 
 import sentencepiece
@@ -22,7 +23,7 @@ ODD_TEXTS = [" ", "  ", "a ", " a", "x\n y", "x \n y", "x\n\n  y", "tab\t end \t
 
 def brute_divergence(rows: list[tuple], min_docs: int, top: int) -> set[tuple]:
     """Shares and distances in plain integers over every term of every document."""
-    lower = str.maketrans(source_audit.UPPER, source_audit.LOWER)
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     docs, counts = defaultdict(Counter), defaultdict(Counter)
     for text, lang, source in rows:
         terms = Counter(re.findall(source_audit.TERM, (text or "").translate(lower)))
@@ -111,6 +112,16 @@ def test_alignment_equals_brute_force(spark, docs, rows, no_docs):
     assert long.n_links == long.n_a + long.n_b - long.n_groups
 
 
+def test_chunks_lose_case_and_outer_punctuation_only(spark):
+    text = "\x00Word, (WORD) word\x7f wo-rd É. é 12 --"
+    docs = spark.createDataFrame([(1, text, "en", "a")], "doc_id long, text string, lang string, source string")
+    [block] = source_audit.chunk_counts(docs).collect()
+    counts = dict.fromkeys([c.chunk for c in block.chunks], 0)
+    for place, times in zip(block.position, block.times):
+        counts[block.chunks[place].chunk] += times
+    assert counts == {"word": 3, "wo-rd": 1, "É": 1, "é": 1, "": 2}
+
+
 def test_small_blocks_give_the_same_counts(docs):
     whole = token_alignment.aligned_blocks(docs, FIRST, SECOND).filter("pairs is not null").selectExpr("inline(pairs)")
     cut = token_alignment.aligned_blocks(docs, FIRST, SECOND, block_bytes=500).filter("pairs is not null").selectExpr("inline(pairs)")
