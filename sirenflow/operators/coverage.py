@@ -28,10 +28,11 @@ def _location_out(df: DataFrame) -> DataFrame:
 def k_nearest_stations(calls: DataFrame, stations: DataFrame, k: int = 3,
                        cell_km: float = DEFAULT_CELL_KM) -> DataFrame:
     """Stations ranked at most ``k`` by distance to each call location, ties included."""
-    pairs = candidate_pairs(call_locations(calls), stations, k=k,
+    sites = stations.select("Feature_ID", "Station_Name", "Station_Latitude", "Station_Longitude")
+    pairs = candidate_pairs(call_locations(calls), sites, k=k,
                             point_lat="Incident_Latitude", point_lon="Incident_Longitude",
                             site_lat="Station_Latitude", site_lon="Station_Longitude",
-                            cell_km=cell_km)
+                            cell_km=cell_km, cell_source=calls)
     w = Window.partitionBy(*LOCATION_KEYS).orderBy("km")
     ranked = pairs.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= k)
     return _location_out(ranked.select(
@@ -42,10 +43,10 @@ def k_nearest_stations(calls: DataFrame, stations: DataFrame, k: int = 3,
 def second_nearest_station(calls: DataFrame, stations: DataFrame,
                            cell_km: float = DEFAULT_CELL_KM) -> DataFrame:
     """Nearest and second-nearest station distance for each call location, and the gap."""
-    pairs = candidate_pairs(call_locations(calls), stations, k=2,
+    pairs = candidate_pairs(call_locations(calls), stations.select("Station_Latitude", "Station_Longitude"), k=2,
                             point_lat="Incident_Latitude", point_lon="Incident_Longitude",
                             site_lat="Station_Latitude", site_lon="Station_Longitude",
-                            cell_km=cell_km)
+                            cell_km=cell_km, cell_source=calls)
     w = Window.partitionBy(*LOCATION_KEYS).orderBy("km")
     first_two = pairs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 2)
     per = first_two.groupBy(*LOCATION_KEYS).agg(
@@ -65,7 +66,8 @@ def closure_impact(pairs: DataFrame, stations: DataFrame, far_km: float = 5.0,
     at = ["Incident_Latitude", "Incident_Longitude"]
     served = stored(pairs.groupBy(*at, F.col("Feature_ID").alias("closed_id"), F.col("Station_Name").alias("closed_name"))
                     .agg(F.count(F.lit(1)).alias("n"), F.min("km").alias("now")), "served-points")
-    near = candidate_pairs(served.select(*at).distinct(), stations, k=2, point_lat=at[0], point_lon=at[1],
+    sites = stations.select("Feature_ID", "Station_Name", "Station_Latitude", "Station_Longitude")
+    near = candidate_pairs(served.select(*at).distinct(), sites, k=2, cell_source=served, point_lat=at[0], point_lon=at[1],
                            site_lat="Station_Latitude", site_lon="Station_Longitude", cell_km=cell_km)
     near = near.select(*at, F.col("Feature_ID").alias("taker_id"), F.col("Station_Name").alias("taker_name"), F.col("km").alias("after"))
     others = served.join(near, at).filter("taker_id != closed_id")
@@ -92,10 +94,8 @@ def nearest_facility_by_category(calls: DataFrame, facility_map: DataFrame,
     pairs = candidate_pairs(call_locations(calls), fac, k=1,
                             point_lat="Incident_Latitude", point_lon="Incident_Longitude",
                             site_lat="_flat", site_lon="_flon", cell_km=cell_km,
-                            group_col="category")
-    w = Window.partitionBy(*LOCATION_KEYS, "category")
-    best = pairs.withColumn("_m", F.min("km").over(w)).filter(F.col("km") == F.col("_m"))
-    return _location_out(best.select(*LOCATION_KEYS, "category", "feature_id", "facility_name", "km"))
+                            group_col="category", cell_source=calls)
+    return _location_out(pairs.select(*LOCATION_KEYS, "category", "feature_id", "facility_name", "km"))
 
 
 def calls_within_radius_per_station(calls: DataFrame, stations: DataFrame,
@@ -158,7 +158,8 @@ def coverage_gaps(density: DataFrame, stations: DataFrame, km: float) -> DataFra
     """Grid cells whose centre is farther than ``km`` from every station, with their calls and share of calls."""
     centres = density.select("cell_lat", "cell_lon", "calls", ((F.col("cell_lat") + 0.5) * 0.01).alias("centre_lat"),
                              ((F.col("cell_lon") + 0.5) * 0.01).alias("centre_lon"))
-    nearest = (candidate_pairs(centres, stations, point_lat="centre_lat", point_lon="centre_lon",
+    sites = stations.select("Station_Latitude", "Station_Longitude")
+    nearest = (candidate_pairs(centres, sites, point_lat="centre_lat", point_lon="centre_lon",
                                site_lat="Station_Latitude", site_lon="Station_Longitude", km_col="km")
                .groupBy("cell_lat", "cell_lon").agg(F.min("km").alias("nearest_km")))
     total = density.agg(F.sum("calls")).first()[0]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sirenflow.functions.geo import haversine_km
-from sirenflow.operators import cleaning, coverage, matching
+from sirenflow.operators import cleaning, coverage, matching, nearest
 
 DATES = [
     ("11/09/2011 11:33:00 PM +0000", (9, 11, 2011, 45, 3, 0, 23)),
@@ -161,3 +161,15 @@ def test_calls_of_a_busy_point_are_split_between_tasks(spark):
     assert sum(r.n for r in busy) >= 20_000 and max(r.n for r in busy) < 10_000
     assert sum(r["count"] for r in found) == 60_000
     assert all(r.name == nearest[r.place] for r in found)
+
+
+def test_dense_stations_give_no_further_pairs(spark):
+    rng = np.random.default_rng(5)
+    st = [(f"s{i}", float(rng.uniform(46.0, 46.05)), float(rng.uniform(-122.55, -122.5))) for i in range(500)]
+    pts = [(f"c{i}", float(rng.uniform(46.0, 46.05)), float(rng.uniform(-122.55, -122.5))) for i in range(300)]
+    pts += [("swapped", -122.5, 46.0), ("zero", 0.0, 0.0)]
+    stations, calls = _stations_df(spark, st), _calls_df(spark, pts)
+    lat, lon = np.array([s[1] for s in st]), np.array([s[2] for s in st])
+    got = sorted((r.IncidentNumber, r.Feature_ID) for r in matching.station_candidates(calls, stations).collect())
+    assert got == sorted((key, int(np.argmin(_np_km(a, b, lat, lon)))) for key, a, b in pts)
+    assert nearest.fitting_cell_km(stations, "Station_Latitude", "Station_Longitude") < nearest.DEFAULT_CELL_KM
