@@ -8,6 +8,7 @@ import re
 import string
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -57,6 +58,22 @@ def test_source_divergence_equals_brute_force(docs, rows, no_docs):
     assert source_audit.divergence(no_docs).count() == 0
 
 
+def test_blocks_count_terms_alike_with_few_and_many_sources(spark, monkeypatch):
+    # Made-up documents in which several chunks hold one term, each from a source of its own.
+    rows = [(f"stone stone-{'lamp' * (i % 2)} 'stone' lamp,river", "en", f"src{i:02}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string").coalesce(1)
+    block = source_audit.chunk_counts(docs).toArrow()
+    chunks = block["chunks"].combine_chunks().flatten().field("chunk").to_pylist()
+    names = ["stone", "lamp", "river", "never"]
+    held = [(pos, names.index(t), n) for pos, c in enumerate(chunks) for t, n in Counter(re.findall(source_audit.TERM, c)).items()]
+    terms = pa.table(dict(zip(("pos", "number", "times"), map(list, zip(*held)))))
+    wanted = {(source, names.index(t), n, 1) for text, _, source in rows for t, n in Counter(re.findall(source_audit.TERM, text)).items()}
+    for dense in (0, 10 ** 6):
+        monkeypatch.setattr(source_audit, "DENSE", dense)
+        got = [tuple(r.values()) for r in source_audit.count_block(block, terms).to_pylist()]
+        assert set(got) == wanted and len(got) == len(wanted)
+
+
 def test_terms_keep_wide_spaces_and_other_capitals(spark):
     # Made-up: a no-break space and an ideographic space belong to terms, É stays a capital.
     rows = [("Foo\xa0Bar1ÉT　x_y", "en", s) for s in ("a", "b", "b")]
