@@ -4,12 +4,11 @@ backup distance, calls near each station and station spacing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenflow.functions.geo import haversine_km
-from sirenflow.operators.nearest import DEFAULT_CELL_KM, candidate_pairs, within_radius_pairs
-from sirenflow.session import stored
+from sirenflow.operators.nearest import DEFAULT_CELL_KM, candidate_pairs, nearest_lists, within_radius_pairs
 
 LOCATION_KEYS = ("IncidentNumber", "Incident_Latitude", "Incident_Longitude")
 
@@ -60,26 +59,21 @@ def closure_impact(pairs: DataFrame, stations: DataFrame, far_km: float = 5.0,
     """Which stations would take over the calls of each station if it closed, and how much farther they are.
 
     ``pairs`` are matched pairs. A call goes to the nearest of the other station rows, or to each of them
-    on a tie. ``newly_far`` counts the calls that come to lie beyond ``far_km``. Calls at one point are
-    counted together before they meet the stations, so a busy point costs no more than others.
+    on a tie. ``newly_far`` counts the calls that come to lie beyond ``far_km``. Each call finds its takers among
+    its own two nearest stations, so only sums per pair of stations are shuffled.
     """
-    at = ["Incident_Latitude", "Incident_Longitude"]
-    served = stored(pairs.groupBy(*at, F.col("Feature_ID").alias("closed_id"), F.col("Station_Name").alias("closed_name"))
-                    .agg(F.count(F.lit(1)).alias("n"), F.min("km").alias("now")), "served-points")
+    served = pairs.select("Incident_Latitude", "Incident_Longitude", F.col("Feature_ID").alias("closed_id"),
+                          F.col("Station_Name").alias("closed_name"), F.col("km").alias("now"))
     sites = stations.select("Feature_ID", "Station_Name", "Station_Latitude", "Station_Longitude")
-    near = candidate_pairs(served.select(*at).distinct(), sites, k=2, cell_source=served, point_lat=at[0], point_lon=at[1],
-                           site_lat="Station_Latitude", site_lon="Station_Longitude", cell_km=cell_km)
-    near = near.select(*at, F.col("Feature_ID").alias("taker_id"), F.col("Station_Name").alias("taker_name"), F.col("km").alias("after"))
-    others = served.join(near, at).filter("taker_id != closed_id")
-    least = F.min("after").over(Window.partitionBy(*at, "closed_id"))
-    taken = others.withColumn("least", least).filter("after = least")
-
-    def mean(km: str) -> Column:
-        return F.sum(F.col(km) * F.col("n")) / F.sum("n")
-
-    return taken.groupBy("closed_id", "closed_name", "taker_id", "taker_name").agg(
-        F.sum("n").alias("calls"), mean("now").alias("km_now"), mean("after").alias("km_after"),
-        F.sum(F.when((F.col("now") <= far_km) & (F.col("after") > far_km), F.col("n")).otherwise(0)).alias("newly_far"))
+    near = nearest_lists(served, sites, k=2, point_lat="Incident_Latitude", point_lon="Incident_Longitude",
+                         site_lat="Station_Latitude", site_lon="Station_Longitude", cell_km=cell_km)
+    others = near.withColumn("near", F.filter("near", lambda s: s["site"]["Feature_ID"] != F.col("closed_id")))
+    taken = others.withColumn("after", F.array_min("near.far")).withColumn(
+        "taker", F.explode(F.filter("near", lambda s: s["far"] == F.col("after"))))
+    return taken.groupBy("closed_id", "closed_name", F.col("taker.site.Feature_ID").alias("taker_id"),
+                         F.col("taker.site.Station_Name").alias("taker_name")).agg(
+        F.count(F.lit(1)).alias("calls"), F.avg("now").alias("km_now"), F.avg("after").alias("km_after"),
+        F.sum(F.when((F.col("now") <= far_km) & (F.col("after") > far_km), 1).otherwise(0)).alias("newly_far"))
 
 
 def nearest_facility_by_category(calls: DataFrame, facility_map: DataFrame,
