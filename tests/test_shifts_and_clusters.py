@@ -87,3 +87,22 @@ def test_clusters_over_tables_and_without_calls(spark):
     points = [(r.Incident_Latitude, r.Incident_Longitude) for r in calls.collect()]
     assert {tuple(r) for r in batch.call_clusters(spark, sf_dir("sf0.001")).collect()} == brute_clusters(points, 1.0, 0.002)
     assert clusters.call_clusters(calls.limit(0)).count() == 0
+
+
+def test_crowded_cells_are_not_compared_point_by_point(spark, monkeypatch):
+    # Made-up calls: one crowded area, a few cells wide, whose middle is dense.
+    rng = np.random.default_rng(3)
+    points = [tuple(map(float, p)) for p in rng.normal((46.3, -122.7), (0.008, 0.012), (3000, 2))]
+    compared, compare = [], clusters.close_pairs
+
+    def counted(some, others, cells, radius_km):
+        sizes = [t.groupBy(*clusters.CELL).count().toDF(*names, n) for t, names, n in ((some, clusters.CELL, "n"), (others, clusters.OTHER, "m"))]
+        pairs = cells.join(sizes[0], list(clusters.CELL)).join(sizes[1], list(clusters.OTHER))
+        compared.append(pairs.selectExpr("coalesce(sum(n * m), 0)").first()[0])
+        return compare(some, others, cells, radius_km)
+
+    monkeypatch.setattr(clusters, "close_pairs", counted)
+    df = spark.createDataFrame(points, "Incident_Latitude double, Incident_Longitude double")
+    got = clusters.call_clusters(df, share=0.2).collect()
+    assert {tuple(r) for r in got} == brute_clusters(points, 1.0, 0.2) and 0 < len(got) < 3000
+    assert sum(compared) < 3000 ** 2 / 20
