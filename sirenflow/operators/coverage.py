@@ -28,29 +28,27 @@ def k_nearest_stations(calls: DataFrame, stations: DataFrame, k: int = 3,
                        cell_km: float = DEFAULT_CELL_KM) -> DataFrame:
     """Stations ranked at most ``k`` by distance to each call location, ties included."""
     sites = stations.select("Feature_ID", "Station_Name", "Station_Latitude", "Station_Longitude")
-    pairs = candidate_pairs(call_locations(calls), sites, k=k,
-                            point_lat="Incident_Latitude", point_lon="Incident_Longitude",
-                            site_lat="Station_Latitude", site_lon="Station_Longitude",
-                            cell_km=cell_km, cell_source=calls)
-    w = Window.partitionBy(*LOCATION_KEYS).orderBy("km")
-    ranked = pairs.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= k)
-    return _location_out(ranked.select(
-        *LOCATION_KEYS, F.col("Feature_ID").alias("feature_id"),
-        F.col("Station_Name").alias("station_name"), "km", "rank"))
+    near = nearest_lists(call_locations(calls), sites, k=k,
+                         point_lat="Incident_Latitude", point_lon="Incident_Longitude",
+                         site_lat="Station_Latitude", site_lon="Station_Longitude",
+                         cell_km=cell_km, cell_source=calls)
+    # A location is one row with all its nearest stations, so they are ranked there.
+    ranked = near.select(*LOCATION_KEYS, "near", F.explode("near").alias("_one")).withColumn(
+        "rank", F.size(F.filter("near.far", lambda far: far < F.col("_one.far"))) + 1)
+    return _location_out(ranked.filter(F.col("rank") <= k).select(
+        *LOCATION_KEYS, F.col("_one.site.Feature_ID").alias("feature_id"),
+        F.col("_one.site.Station_Name").alias("station_name"), F.col("_one.far").alias("km"), "rank"))
 
 
 def second_nearest_station(calls: DataFrame, stations: DataFrame,
                            cell_km: float = DEFAULT_CELL_KM) -> DataFrame:
     """Nearest and second-nearest station distance for each call location, and the gap."""
-    pairs = candidate_pairs(call_locations(calls), stations.select("Station_Latitude", "Station_Longitude"), k=2,
-                            point_lat="Incident_Latitude", point_lon="Incident_Longitude",
-                            site_lat="Station_Latitude", site_lon="Station_Longitude",
-                            cell_km=cell_km, cell_source=calls)
-    w = Window.partitionBy(*LOCATION_KEYS).orderBy("km")
-    first_two = pairs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 2)
-    per = first_two.groupBy(*LOCATION_KEYS).agg(
-        F.min(F.when(F.col("_rn") == 1, F.col("km"))).alias("nearest_km"),
-        F.min(F.when(F.col("_rn") == 2, F.col("km"))).alias("second_km"))
+    near = nearest_lists(call_locations(calls), stations.select("Station_Latitude", "Station_Longitude"), k=2,
+                         point_lat="Incident_Latitude", point_lon="Incident_Longitude",
+                         site_lat="Station_Latitude", site_lon="Station_Longitude",
+                         cell_km=cell_km, cell_source=calls)
+    per = near.withColumn("far", F.array_sort("near.far")).select(
+        *LOCATION_KEYS, F.get("far", F.lit(0)).alias("nearest_km"), F.get("far", F.lit(1)).alias("second_km"))
     return _location_out(per.withColumn("gap_km", F.col("second_km") - F.col("nearest_km")))
 
 
