@@ -101,7 +101,10 @@ def station_monthly_counts_by_feature_id(spark: SparkSession, folder: str) -> Da
 def station_peak_concurrency(spark: SparkSession, folder: str, minutes: int = 60) -> DataFrame:
     """The most incidents each station had at once, if each lasts ``minutes``."""
     calls = clean_calls_with(spark, folder, "event_time")
-    pairs = matching.matched_pairs(calls, load_fire_stations(spark, folder))
+    # The raw points tell the cells that hold calls, without reading every date text a second time.
+    places = tables.read_fire_calls(spark, folder).select(
+        F.col("latitude").alias("Incident_Latitude"), F.col("longitude").alias("Incident_Longitude"))
+    pairs = matching.matched_pairs(calls, load_fire_stations(spark, folder), cell_source=places)
     return demand.peak_concurrency(pairs, minutes)
 
 
